@@ -45,3 +45,15 @@ def nan_to_null(c: str | Column) -> Column:
     """Turn NaN into NULL so that comparisons and aggregates skip it."""
     x = _col(c)
     return F.when(~F.isnan(x), x)
+
+
+def blend_log_space(columns: list[str | Column]) -> Column:
+    """Average log-space predictions equally, then move the mean to the price scale once.
+
+    ``ln 2`` and ``ln 8`` blend to 3, not to the mean price 4.
+    """
+    cols = [_col(c) for c in columns]
+    total = cols[0]
+    for c in cols[1:]:
+        total = total + c
+    return F.expm1(total / F.lit(float(len(cols))))

@@ -175,3 +175,36 @@ def invert_ordinal_vocabulary(df: DataFrame, vocabulary: DataFrame, code: str, o
     """Replace a code by the text it stands for; codes outside the vocabulary give NULL."""
     v = vocabulary.select(F.col("value").alias(out), F.col("code").alias("__code"))
     return df.join(v, F.col(code) == F.col("__code"), "left").drop("__code")
+
+
+def fit_vocabularies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Vocabularies of several columns in one pass: ``column_name, value, code``.
+
+    Values are the columns cast to text; codes run 0..k-1 per column in byte
+    order.  One distinct and one range-partitioned numbering serve every column.
+    """
+    stacked = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
+    )
+    distinct = df.select(stacked.alias("__e")).select("__e.*").where(F.col("value").isNotNull()).distinct()
+    numbered = sequence_ids(distinct, ["column_name", "value"], out="__pos")
+    starts = numbered.groupBy("column_name").agg(F.min("__pos").alias("__start"))
+    return numbered.join(starts, "column_name").select(
+        "column_name", "value", (F.col("__pos") - F.col("__start")).alias("code")
+    )
+
+
+def apply_vocabularies(
+    df: DataFrame, vocabularies: DataFrame, columns: Sequence[str], sizes: dict[str, int], suffix: str = "_code"
+) -> DataFrame:
+    """Code each column by its vocabulary; unseen values and NULL get the column's size k."""
+    out = df
+    for c in columns:
+        v = vocabularies.where(F.col("column_name") == F.lit(c)).select(
+            F.col("value").alias("__value"), F.col("code").alias("__code")
+        )
+        out = out.join(v, F.col(c).cast("string") == F.col("__value"), "left")
+        out = out.withColumn(c + suffix, F.coalesce(F.col("__code"), F.lit(sizes[c]).cast("bigint"))).drop(
+            "__value", "__code"
+        )
+    return out

@@ -399,3 +399,19 @@ def model_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
     before = model.transform(data).withColumnRenamed("prediction", "before")
     both = reloaded.transform(before).withColumnRenamed("prediction", "after")
     return both.select("id", "before", "after")
+
+
+def cross_validate(
+    data: DataFrame, fold: str, folds: Sequence[int], params: TreeParams = QUICK_SQUARED
+) -> tuple[DataFrame, dict[int, GBTRegressionModel]]:
+    """One model per fold on an assembled table (``features``, ``label``, ``fold``).
+
+    Returns the out-of-fold log predictions (every row scored by the model
+    that did not see it) and the fold models, all of which are kept.
+    """
+    fitted = models.fit_per_fold(data, fold, folds, lambda df, f: df.where(F.col(fold) != f), params)
+    parts = [m.transform(data.where(F.col(fold) == f)) for f, m in fitted.items()]
+    oof = parts[0]
+    for p in parts[1:]:
+        oof = oof.unionByName(p)
+    return oof, fitted

@@ -53,3 +53,15 @@ def save_model(model, path: str) -> str:
 
 def load_gbt_model(path: str) -> GBTRegressionModel:
     return GBTRegressionModel.load(path)
+
+
+def write_rule_predictions(df: DataFrame, path: str, rule: str = "rule_id") -> str:
+    """Prediction file: a rejected text (NULL rule) is written with an empty rule field."""
+    return write_csv(df, path)
+
+
+def write_rule_validation(df: DataFrame, path: str, predicted: str = "predict_rule_id", rejected: str = "-1") -> str:
+    """Validation file: a rejected text is written with the rule id ``-1``."""
+    from pyspark.sql import functions as F
+
+    return write_csv(df.withColumn(predicted, F.coalesce(F.col(predicted), F.lit(rejected))), path)
