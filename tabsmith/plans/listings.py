@@ -209,3 +209,36 @@ SELECT id, split, last_review_isnull, last_review_year, days, days / 30.0 AS mon
 FROM feat
 {_STAT_JOINS}
 """
+
+# Listing rows with the review day check.
+LISTING_INGEST_SQL = f"""
+SELECT *, {REVIEW_DAY_SQL} AS last_review_date,
+       last_review IS NULL OR ({REVIEW_DAY_SQL}) IS NOT NULL AS review_date_ok
+FROM listings
+"""
+
+DATE_YEAR_SQL = f"SELECT id, CAST(year({REVIEW_DAY_SQL}) AS INTEGER) AS last_review_year FROM listings"
+
+DAYS_SINCE_SQL = f"""
+SELECT id, CAST(date_diff('day', coalesce({REVIEW_DAY_SQL}, DATE '2011-03-28'), DATE '2019-07-08') AS INTEGER) AS days
+FROM listings
+"""
+
+MONTHS_SINCE_SQL = f"""
+SELECT id, date_diff('day', coalesce({REVIEW_DAY_SQL}, DATE '2011-03-28'), DATE '2019-07-08') / 30.0 AS months
+FROM listings
+"""
+
+FLOOR_BUCKET_SQL = """
+SELECT id, CAST(floor(availability / 30) AS BIGINT) AS availability_month,
+       CAST(floor(availability / 7) AS BIGINT) AS availability_week
+FROM listings
+"""
+
+PRODUCT_FEATURE_SQL = "SELECT id, reviews_per_month * calculated_host_listings_count AS reviews_per_month_count FROM listings"
+
+CATEGORY_CROSS_SQL = "SELECT id, neighbourhood_group * 10 + room_type AS neighbourhood_group_room_type FROM listings"
+
+LOG_TARGET_SQL = "SELECT id, ln(1 + target) AS label FROM listings"
+
+RESTORE_TARGET_SQL = "SELECT id, exp(ln(1 + target)) - 1 AS price FROM listings"

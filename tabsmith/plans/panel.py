@@ -191,3 +191,139 @@ def panel_calendar_features_job(spark: SparkSession, folder: str) -> DataFrame:
     state = fitted_group_scaler(with_cal, ["price"], "standard", f"{out}/scalers")
     scaled = scaling.scale(with_cal.withColumn("price_scaled", F.col("price")), state.replace("price", "price_scaled", subset=["column_name"]), ["price_scaled"], group=[KEY])
     return scaled.select(KEY, DAY, "price", "weekday", "month", "is_month_end", "price_scaled", "first_label_code")
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------------------
+
+FILTER_SHORT_SERIES_SQL = """
+SELECT * FROM hotel_days WHERE hotel_id IN (SELECT hotel_id FROM hotel_days GROUP BY 1 HAVING count(*) >= 27)
+"""
+
+FILTER_ACTIVE_SERIES_SQL = """
+SELECT * FROM hotel_days
+WHERE hotel_id IN (SELECT hotel_id FROM hotel_days WHERE bizday = (SELECT max(bizday) FROM hotel_days))
+"""
+
+LOOKUP_LABELS_SQL = """
+SELECT d.hotel_id, d.bizday,
+       CASE WHEN l.hotel_id IS NULL THEN '无' ELSE l.first_label_code END AS first_label_code,
+       CASE WHEN l.hotel_id IS NULL THEN '无' ELSE l.second_label_code END AS second_label_code
+FROM hotel_days d LEFT JOIN hotel_labels l ON d.hotel_id = l.hotel_id
+"""
+
+FILL_GROUP_MEAN_SQL = """
+SELECT hotel_id, bizday, price, coalesce(price, avg(price) OVER (PARTITION BY hotel_id)) AS price_filled FROM hotel_days
+"""
+
+FILL_GROUP_MEDIAN_SQL = """
+SELECT d.hotel_id, d.bizday, d.price, coalesce(d.price, m.med) AS price_filled
+FROM hotel_days d LEFT JOIN (SELECT hotel_id, quantile_cont(price, 0.5) AS med FROM hotel_days GROUP BY 1) m USING (hotel_id)
+"""
+
+FILL_GROUP_MODE_SQL = """
+SELECT d.hotel_id, d.bizday, d.rooms_open, coalesce(d.rooms_open, m.best) AS rooms_filled
+FROM hotel_days d LEFT JOIN (
+  SELECT hotel_id, arg_min(rooms_open, (-cnt, rooms_open)) AS best
+  FROM (SELECT hotel_id, rooms_open, count(*) AS cnt FROM hotel_days WHERE rooms_open IS NOT NULL GROUP BY 1, 2)
+  GROUP BY 1) m USING (hotel_id)
+"""
+
+FILL_ZERO_SQL = """
+SELECT 'hotel_days' AS source, hotel_id, bizday, coalesce(price, 0.0) AS price, coalesce(rooms_open, 0) AS rooms_open,
+       CAST(NULL AS VARCHAR) AS second_label_code
+FROM hotel_days
+UNION ALL
+SELECT 'hotel_labels', hotel_id, CAST(NULL AS DATE), CAST(NULL AS DOUBLE), CAST(NULL AS BIGINT),
+       coalesce(second_label_code, '0')
+FROM hotel_labels
+"""
+
+_ONE_PER_DAY = "(SELECT DISTINCT ON (hotel_id, bizday) * FROM hotel_days)"
+
+FILL_FORWARD_SQL = f"""
+SELECT hotel_id, bizday, price,
+       last_value(price IGNORE NULLS) OVER (PARTITION BY hotel_id ORDER BY bizday
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS price_filled
+FROM {_ONE_PER_DAY}
+"""
+
+FILL_BACKWARD_SQL = f"""
+SELECT hotel_id, bizday, price,
+       first_value(price IGNORE NULLS) OVER (PARTITION BY hotel_id ORDER BY bizday
+                                             ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS price_filled
+FROM {_ONE_PER_DAY}
+"""
+
+CALENDAR_FEATURES_SQL = """
+SELECT hotel_id, bizday,
+       CAST(isodow(bizday) - 1 AS INTEGER) AS dayofweek,
+       CAST(day(last_day(bizday)) AS INTEGER) AS days_in_month,
+       CAST(dayofyear(bizday) AS INTEGER) AS dayofyear,
+       CAST(isodow(bizday) - 1 AS INTEGER) AS weekday,
+       CAST(weekofyear(bizday) AS INTEGER) AS weekofyear,
+       CAST(month(bizday) AS INTEGER) AS month,
+       CAST(day(bizday) = 1 AS INTEGER) AS is_month_start,
+       CAST(bizday = last_day(bizday) AS INTEGER) AS is_month_end,
+       CAST(quarter(bizday) AS INTEGER) AS quarter,
+       CAST(bizday = date_trunc('quarter', bizday) AS INTEGER) AS is_quarter_start,
+       CAST(bizday = last_day(bizday) AND month(bizday) % 3 = 0 AS INTEGER) AS is_quarter_end,
+       CAST(year(bizday) AS INTEGER) AS year,
+       CAST(dayofyear(bizday) = 1 AS INTEGER) AS is_year_start,
+       CAST(month(bizday) = 12 AND day(bizday) = 31 AS INTEGER) AS is_year_end
+FROM hotel_days
+"""
+
+_STD = "CASE WHEN abs({s}) <= 1e-12 * greatest(abs({c}), 1.0) THEN 1.0 ELSE {s} END"
+
+GROUP_SCALE_SQL = f"""
+WITH st AS (SELECT hotel_id, avg(price) AS cp, stddev_pop(price) AS sp, avg(bookings) AS cb, stddev_pop(bookings) AS sb
+            FROM hotel_days GROUP BY 1)
+SELECT d.hotel_id, d.bizday, (d.price - cp) / {_STD.format(s='sp', c='cp')} AS price,
+       (d.bookings - cb) / {_STD.format(s='sb', c='cb')} AS bookings
+FROM hotel_days d JOIN st USING (hotel_id)
+"""
+
+GROUP_UNSCALE_SQL = "SELECT hotel_id, bizday, price AS price_restored FROM hotel_days"
+
+STATE_ROUNDTRIP_SQL = """
+SELECT 'category' AS kind, 'room_type' AS name, room_type AS value, avg(ln(1 + target)) AS centre,
+       CAST(count(*) AS DOUBLE) AS spread
+FROM listings GROUP BY room_type
+UNION ALL
+SELECT 'group', 'hotel_id', hotel_id, avg(price), stddev_pop(price) FROM hotel_days GROUP BY hotel_id
+"""
+
+_PREPARED = f"""
+WITH d AS {_ONE_PER_DAY},
+kept AS (
+  SELECT * FROM d
+  WHERE hotel_id IN (SELECT hotel_id FROM d WHERE bizday = (SELECT max(bizday) FROM d))
+    AND hotel_id IN (SELECT hotel_id FROM d GROUP BY 1 HAVING count(*) >= 27)
+),
+filled AS (
+  SELECT hotel_id, bizday, bookings,
+         coalesce(price,
+                  last_value(price IGNORE NULLS) OVER (PARTITION BY hotel_id ORDER BY bizday
+                                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                  first_value(price IGNORE NULLS) OVER (PARTITION BY hotel_id ORDER BY bizday
+                                                        ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS price
+  FROM kept
+),
+prepared AS (
+  SELECT f.*,
+         CASE WHEN l.hotel_id IS NULL THEN '无' ELSE l.first_label_code END AS first_label_code,
+         CASE WHEN l.hotel_id IS NULL THEN '无' ELSE l.second_label_code END AS second_label_code
+  FROM filled f LEFT JOIN hotel_labels l ON f.hotel_id = l.hotel_id
+)"""
+
+HOTEL_PANEL_PREPARE_SQL = _PREPARED + """
+SELECT hotel_id, bizday, bookings, price, first_label_code, second_label_code FROM prepared
+"""
+
+PANEL_CALENDAR_FEATURES_SQL = _PREPARED + f""",
+st AS (SELECT hotel_id, avg(price) AS c, stddev_pop(price) AS s FROM prepared GROUP BY 1)
+SELECT p.hotel_id, p.bizday, p.price, CAST(isodow(p.bizday) - 1 AS INTEGER) AS weekday,
+       CAST(month(p.bizday) AS INTEGER) AS month, CAST(p.bizday = last_day(p.bizday) AS INTEGER) AS is_month_end,
+       (p.price - st.c) / {_STD.format(s='st.s', c='st.c')} AS price_scaled, p.first_label_code
+FROM prepared p JOIN st USING (hotel_id)
+"""

@@ -285,3 +285,182 @@ def stratified_split_job(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled texts split 90/10 keeping each rule's share (seed 29)."""
     utt = _t(spark, folder, "utterances").where(F.col("rule_id").isNotNull())
     return splits.stratified_split(utt, "text_id", "rule_id", 0.1, PAIR_SEED).select("text_id", "rule_id", "split")
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------------------
+
+
+def _hash_sql(seed: int, key: str, *more: str) -> str:
+    """The seeded 60-bit hash of functions.hashing in SQL."""
+    s = f"'{seed}:' || CAST({key} AS VARCHAR)" + "".join(f" || ':' || {m}" for m in more)
+    return f"CAST(('0x' || substr(md5({s}), 1, 15)) AS BIGINT)"
+
+
+RULE_CATALOGUE_LOAD_SQL = """
+SELECT rule_order, rule_id, rule_text,
+       count(*) OVER (PARTITION BY rule_id) > 1 AS id_repeated,
+       count(*) OVER (PARTITION BY rule_text) > 1 AS text_repeated
+FROM rules
+"""
+
+JOIN_RULES_INNER_SQL = """
+SELECT u.text_id, u.text, u.rule_id, r.rule_text, r.rule_order FROM utterances u JOIN rules r ON u.rule_id = r.rule_id
+"""
+
+JOIN_RULES_LEFT_SQL = """
+SELECT u.text_id, u.text, u.rule_id, r.rule_text, r.rule_order FROM utterances u LEFT JOIN rules r ON u.rule_id = r.rule_id
+"""
+
+
+def _prepare_text_sql() -> str:
+    from ..functions.text import _token_pattern, PLACEHOLDERS
+
+    pattern = _token_pattern(PLACEHOLDERS).replace("'", "''")
+    toks = f"list_slice(regexp_extract_all(lower(text), '{pattern}'), 1, 512)"
+    return f"""
+SELECT source, id, {toks} AS tokens, CAST(len({toks}) AS INTEGER) AS n_tokens
+FROM (SELECT 'rule' AS source, rule_order AS id, rule_text AS text FROM rules
+      UNION ALL SELECT 'text', text_id, text FROM utterances)
+"""
+
+
+PREPARE_TEXT_SQL = _prepare_text_sql()
+
+POOL_EMBEDDINGS_SQL = """
+WITH e AS (SELECT text_id, generate_subscripts(vector, 1) AS i, unnest(vector) AS v FROM token_vectors),
+d AS (SELECT text_id, i, sum(CAST(v AS DOUBLE)) AS s, max(CAST(v AS DOUBLE)) AS mx, count(*) AS n FROM e GROUP BY 1, 2)
+SELECT text_id, n, list(s / sqrt(n) ORDER BY i) AS sqrt_pooled, list(s / n ORDER BY i) AS mean_pooled,
+       list(mx ORDER BY i) AS max_pooled
+FROM d GROUP BY text_id, n
+"""
+
+L2_NORMALIZE_SQL = """
+SELECT text_id,
+       CASE WHEN embedding IS NULL THEN NULL
+            WHEN sqrt(list_inner_product(CAST(embedding AS DOUBLE[]), CAST(embedding AS DOUBLE[]))) > 0
+            THEN list_transform(CAST(embedding AS DOUBLE[]),
+                                lambda x: x / sqrt(list_inner_product(CAST(embedding AS DOUBLE[]), CAST(embedding AS DOUBLE[]))))
+            ELSE list_transform(CAST(embedding AS DOUBLE[]), lambda x: 0.0) END AS unit
+FROM text_vectors
+"""
+
+
+def _cos(a: str, b: str) -> str:
+    da, db = f"CAST({a} AS DOUBLE[])", f"CAST({b} AS DOUBLE[])"
+    na, nb = f"sqrt(list_inner_product({da}, {da}))", f"sqrt(list_inner_product({db}, {db}))"
+    return f"CASE WHEN {na} > 0 AND {nb} > 0 THEN list_inner_product({da}, {db}) / ({na} * {nb}) END"
+
+
+COSINE_SIMILARITY_SQL = f"""
+SELECT u.text_id, r.rule_order, {_cos('v.embedding', 'r.embedding')} AS cosine
+FROM utterances u JOIN text_vectors v ON u.text_id = v.text_id AND v.embedding IS NOT NULL
+JOIN rule_vectors r ON u.rule_id = r.rule_id
+"""
+
+SIMILARITY_JOIN_SQL = f"""
+SELECT v.text_id, r.rule_order, {_cos('v.embedding', 'r.embedding')} AS similarity
+FROM text_vectors v, rule_vectors r WHERE v.embedding IS NOT NULL
+"""
+
+
+def _best_sql(texts: str) -> str:
+    """Best rule per text of ``texts`` (text_id, embedding): best_order, similarity, accepted rule_id."""
+    return f"""(SELECT text_id, best_order, similarity, CASE WHEN similarity >= 0.8 THEN rid END AS rule_id FROM (
+   SELECT t.text_id, r.rule_order AS best_order, {_cos('t.embedding', 'r.embedding')} AS similarity, r.rule_id AS rid,
+          row_number() OVER (PARTITION BY t.text_id
+                             ORDER BY {_cos('t.embedding', 'r.embedding')} DESC NULLS LAST, r.rule_order) AS rk
+   FROM {texts} t, rule_vectors r)
+ WHERE rk = 1 AND similarity IS NOT NULL)"""
+
+
+BEST_RULE_MATCH_SQL = f"""
+SELECT v.text_id, b.best_order, b.similarity, b.rule_id
+FROM text_vectors v LEFT JOIN {_best_sql('text_vectors')} b ON v.text_id = b.text_id
+"""
+
+RULE_PREDICTION_SQL = f"""
+SELECT n.text_id, n.text, n.channel, n.received_at, b.similarity, b.rule_id
+FROM new_texts n
+LEFT JOIN {_best_sql('(SELECT * FROM text_vectors WHERE text_id IN (SELECT text_id FROM new_texts))')} b
+  ON n.text_id = b.text_id
+"""
+
+RULE_PREDICTION_STREAM_SQL = RULE_PREDICTION_SQL
+
+_LABELLED_PREDICTIONS = f"""
+WITH rows AS (SELECT u.text_id, u.rule_id FROM utterances u JOIN text_vectors v ON u.text_id = v.text_id
+              WHERE u.rule_id IS NOT NULL AND v.embedding IS NOT NULL),
+preds AS (SELECT rows.*, coalesce(b.rule_id, '-1') AS predicted FROM rows
+          LEFT JOIN {_best_sql('(SELECT * FROM text_vectors WHERE text_id IN (SELECT text_id FROM rows))')} b
+          ON rows.text_id = b.text_id)"""
+
+MICRO_F1_SQL = _LABELLED_PREDICTIONS + """
+SELECT avg(CAST(predicted = rule_id AS DOUBLE)) AS micro_f1, count(*) AS rows FROM preds
+"""
+
+ABSTENTION_F1_SQL = _LABELLED_PREDICTIONS + """,
+c AS (SELECT count(*) FILTER (WHERE predicted <> '-1' AND predicted = rule_id) AS correct,
+             count(*) FILTER (WHERE predicted <> '-1') AS answered, count(*) AS rows FROM preds)
+SELECT correct, answered, rows,
+       CASE WHEN correct > 0 AND answered > 0 THEN correct / answered ELSE 0.0 END AS precision,
+       CASE WHEN correct > 0 AND rows > 0 THEN correct / rows ELSE 0.0 END AS recall,
+       CASE WHEN correct > 0 AND answered + rows > 0 THEN 2 * correct / (answered + rows) ELSE 0.0 END AS f1
+FROM c
+"""
+
+
+def _stratified_sql(source: str, fraction: float = 0.1, seed: int = PAIR_SEED) -> str:
+    """``source`` (text_id, rule_id, ...) with a 'train'/'test' ``split`` as in operators.splits."""
+    return f"""(WITH lab AS (SELECT * FROM {source} WHERE rule_id IS NOT NULL),
+tot AS (SELECT count(*) AS n, CAST(ceil({fraction} * count(*)) AS BIGINT) AS t FROM lab),
+cls AS (SELECT rule_id, count(*) AS c FROM lab GROUP BY 1),
+q AS (SELECT rule_id, c, CASE WHEN c >= 2 THEN floor(t * c / n) ELSE 0 END AS base,
+             CASE WHEN c >= 2 THEN t * c / n - floor(t * c / n) ELSE -1.0 END AS rem FROM cls, tot),
+lo AS (SELECT max(t) - sum(base) AS lo FROM q, tot),
+quota AS (SELECT rule_id, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, rule_id) <= lo AND c >= 2
+                                      THEN 1 ELSE 0 END AS quota FROM q, lo)
+SELECT lab.*, CASE WHEN row_number() OVER (PARTITION BY lab.rule_id ORDER BY {_hash_sql(seed, 'lab.text_id')}, lab.text_id) - 1
+                        < quota.quota THEN 'test' ELSE 'train' END AS split
+FROM lab JOIN quota ON lab.rule_id = quota.rule_id)"""
+
+
+STRATIFIED_SPLIT_SQL = f"SELECT text_id, rule_id, split FROM {_stratified_sql('utterances')}"
+
+SHUFFLE_ROWS_SQL = f"""
+SELECT text_id, position, position // 16 AS batch_id
+FROM (SELECT text_id, row_number() OVER (ORDER BY {_hash_sql(PAIR_SEED, 'text_id')}, text_id) - 1 AS position FROM utterances)
+"""
+
+_LABELLED = """(SELECT u.text_id, u.rule_id, v.embedding FROM utterances u JOIN text_vectors v ON u.text_id = v.text_id
+   WHERE v.embedding IS NOT NULL AND u.rule_id IN (SELECT rule_id FROM rules))"""
+
+RULE_MATCHING_SQL = f"""
+WITH held AS (SELECT * FROM {_stratified_sql(_LABELLED)} WHERE split = 'test')
+SELECT h.text_id, h.rule_id, coalesce(b.rule_id, '-1') AS predict_rule_id, b.similarity,
+       coalesce(b.rule_id, '-1') = h.rule_id AS correct
+FROM held h LEFT JOIN {_best_sql('held')} b ON h.text_id = b.text_id
+"""
+
+_NEGATIVES = f"""
+WITH m AS (SELECT u.text_id, u.text, r.rule_text, r.rule_order FROM utterances u JOIN rules r ON u.rule_id = r.rule_id),
+rp AS (SELECT rule_order, rule_text, row_number() OVER (ORDER BY rule_order) - 1 AS pos FROM rules),
+nr AS (SELECT count(*) AS n FROM rules),
+t AS (SELECT DISTINCT text_id FROM m),
+d AS (SELECT t.text_id, (({_hash_sql(PAIR_SEED, 't.text_id', "'start'")} % n)
+                         + i * (1 + {_hash_sql(PAIR_SEED, 't.text_id', "'step'")} % (n // {NEGATIVES}))) % n AS pos
+      FROM t, nr, range({NEGATIVES}) AS g(i)),
+neg AS (SELECT d.text_id, rp.rule_order, rp.rule_text, 0.0 AS label FROM d JOIN rp ON d.pos = rp.pos
+        WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.text_id = d.text_id AND m.rule_text = rp.rule_text))"""
+
+NEGATIVE_SAMPLE_SQL = _NEGATIVES + "\nSELECT text_id, rule_order, rule_text, label FROM neg"
+
+_PAIRS = _NEGATIVES + """,
+pairs AS (SELECT text_id, text, rule_text, 1.0 AS label FROM m
+          UNION ALL SELECT neg.text_id, t.text, neg.rule_text, neg.label FROM neg
+          JOIN (SELECT DISTINCT text_id, text FROM m) t ON neg.text_id = t.text_id)"""
+
+TRAINING_PAIRS_SQL = _PAIRS + "\nSELECT text_id, text, rule_text, label FROM pairs"
+
+SMOOTH_LABELS_SQL = _PAIRS + """
+SELECT text_id, label, CASE WHEN label = 0 THEN 0.02 WHEN label = 1 THEN 0.95 ELSE label END AS smoothed FROM pairs
+"""

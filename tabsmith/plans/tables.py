@@ -226,3 +226,149 @@ def kfold_contiguous_job(spark: SparkSession, folder: str) -> DataFrame:
 def sequence_ids_job(spark: SparkSession, folder: str) -> DataFrame:
     """Scoring listings numbered consecutively from 30000 in id order."""
     return splits.sequence_ids(_scoring(spark, folder), ["id"], out="seq", offset=30000).select("id", "seq")
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------------------
+
+_LISTING_COLUMNS = [
+    "id", "host_id", "neighbourhood_group", "neighbourhood", "room_type", "minimum_nights", "number_of_reviews",
+    "last_review", "reviews_per_month", "calculated_host_listings_count", "availability", "region_1_id",
+    "region_2_id", "region_3_id", "target",
+]
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, count(*) AS rows FROM listings"
+    for c in _LISTING_COLUMNS
+)
+
+VALUE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS count FROM listings GROUP BY {c}"
+    for c in ["neighbourhood_group", "room_type", "region_1_id", "region_3_id"]
+)
+
+CARDINALITY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS distinct_values FROM listings"
+    for c in CATEGORY_COLUMNS
+)
+
+DROP_COLUMNS_SQL = """
+SELECT host_id, neighbourhood_group, room_type, minimum_nights, number_of_reviews, reviews_per_month,
+       calculated_host_listings_count, availability, region_1_id, region_2_id, target
+FROM listings
+"""
+
+CAST_KEYS_SQL = """
+SELECT id, CAST(host_id AS VARCHAR) AS host_id, CAST(room_type AS VARCHAR) AS room_type,
+       CAST(region_3_id AS VARCHAR) AS region_3_id
+FROM listings
+"""
+
+MISSING_FLAG_SQL = """
+SELECT id, last_review IS NULL AS last_review_isnull, reviews_per_month IS NULL AS reviews_per_month_isnull
+FROM listings
+"""
+
+FILL_CONSTANT_SQL = """
+SELECT id, coalesce(reviews_per_month, 0.0) AS reviews_per_month, coalesce(last_review, '2011-03-28') AS last_review
+FROM listings
+"""
+
+PACK_TRAINING_ROWS_SQL = """
+SELECT id,
+       [neighbourhood_group, room_type, region_1_id, region_2_id]::BIGINT[] AS category_data,
+       [minimum_nights, number_of_reviews, coalesce(reviews_per_month, 0), availability]::FLOAT[] AS num_data,
+       [target]::FLOAT[] AS labels
+FROM listings
+"""
+
+_BOTH = "(SELECT * EXCLUDE (target) FROM listings UNION ALL SELECT * FROM scoring_listings)"
+
+TARGET_ENCODE_SQL = f"""
+SELECT b.id, r.m AS room_type_target_mean, g.m AS region_2_id_target_mean
+FROM {_BOTH} b
+LEFT JOIN (SELECT room_type AS k, avg(ln(1 + target)) AS m FROM listings WHERE room_type IS NOT NULL GROUP BY 1) r ON b.room_type = r.k
+LEFT JOIN (SELECT region_2_id AS k, avg(ln(1 + target)) AS m FROM listings WHERE region_2_id IS NOT NULL GROUP BY 1) g ON b.region_2_id = g.k
+"""
+
+COUNT_ENCODE_SQL = f"""
+SELECT b.id, n.c AS neighbourhood_count, r.c AS region_3_id_count
+FROM {_BOTH} b
+LEFT JOIN (SELECT neighbourhood AS k, count(*) AS c FROM listings WHERE neighbourhood IS NOT NULL GROUP BY 1) n ON b.neighbourhood = n.k
+LEFT JOIN (SELECT region_3_id AS k, count(*) AS c FROM listings WHERE region_3_id IS NOT NULL GROUP BY 1) r ON b.region_3_id = r.k
+"""
+
+APPLY_STATISTICS_SQL = """
+SELECT s.id, s.region_3_id, r.m AS region_3_id_target_mean, r.c AS region_3_id_count
+FROM scoring_listings s
+LEFT JOIN (SELECT region_3_id AS k, avg(ln(1 + target)) AS m, count(*) AS c FROM listings
+           WHERE region_3_id IS NOT NULL GROUP BY 1) r ON s.region_3_id = r.k
+"""
+
+GROUP_STAT_FEATURES_SQL = f"""
+SELECT b.id, CAST(r.s AS BIGINT) AS room_type_calculated_host_listings_count, r.m AS room_type_calculated_host_listings_mean
+FROM {_BOTH} b
+LEFT JOIN (SELECT room_type AS k, sum(calculated_host_listings_count) AS s, avg(calculated_host_listings_count) AS m
+           FROM listings WHERE room_type IS NOT NULL GROUP BY 1) r ON b.room_type = r.k
+"""
+
+_VOCAB = """(SELECT v, CAST(row_number() OVER (ORDER BY v) - 1 AS BIGINT) AS code
+             FROM (SELECT DISTINCT CAST(neighbourhood AS VARCHAR) AS v FROM listings WHERE neighbourhood IS NOT NULL))"""
+
+ORDINAL_ENCODE_SQL = f"""
+SELECT b.id, CASE WHEN b.neighbourhood IS NULL THEN NULL
+                  ELSE coalesce(v.code, (SELECT count(*) FROM {_VOCAB})) END AS neighbourhood_code
+FROM {_BOTH} b LEFT JOIN {_VOCAB} v ON CAST(b.neighbourhood AS VARCHAR) = v.v
+"""
+
+INVERSE_TRANSFORM_SQL = f"""
+SELECT l.id, v.v AS neighbourhood_text, CAST(l.minimum_nights AS DOUBLE) AS minimum_nights_restored
+FROM listings l LEFT JOIN {_VOCAB} v ON CAST(l.neighbourhood AS VARCHAR) = v.v
+"""
+
+
+def _scale_sql(centre: str, spread: str, columns: list[str]) -> str:
+    stats = ", ".join(f"{centre.format(c=c)} AS c_{c}, {spread.format(c=c)} AS s_{c}" for c in columns)
+    fixed = ", ".join(
+        f"c_{c}, CASE WHEN abs(s_{c}) <= 1e-12 * greatest(abs(c_{c}), 1.0) THEN 1.0 ELSE s_{c} END AS s_{c}" for c in columns
+    )
+    outs = ", ".join(f"(l.{c} - c_{c}) / s_{c} AS {c}" for c in columns)
+    return f"WITH st AS (SELECT {fixed} FROM (SELECT {stats} FROM listings)) SELECT l.id, {outs} FROM listings l, st"
+
+
+SCALE_MIN_MAX_SQL = _scale_sql("min({c})", "max({c}) - min({c})", SCALED_COLUMNS)
+SCALE_STANDARD_SQL = _scale_sql("avg({c})", "stddev_pop({c})", SCALED_COLUMNS)
+SCALE_ROBUST_SQL = _scale_sql(
+    "quantile_cont({c}, 0.5)", "quantile_cont({c}, 0.75) - quantile_cont({c}, 0.25)", SCALED_COLUMNS
+)
+
+# Seeded 60-bit hash of a listing id, as in functions.hashing.
+_H = "CAST(('0x' || substr(md5('2023:' || CAST(id AS VARCHAR)), 1, 15)) AS BIGINT)"
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH ids AS (SELECT id, row_number() OVER (ORDER BY {_H}, id) - 1 AS pos, count(*) OVER () AS n
+             FROM (SELECT DISTINCT id FROM listings))
+SELECT l.id, CASE WHEN ids.pos < round_even(0.8 * ids.n, 0) THEN 'train' ELSE 'valid' END AS split
+FROM listings l JOIN ids USING (id)
+"""
+
+
+def _fold_of(pos: str, n: str, k: int) -> str:
+    q, r = f"({n} // {k})", f"({n} % {k})"
+    return (
+        f"CAST(CASE WHEN {pos} < {r} * ({q} + 1) THEN {pos} // ({q} + 1) "
+        f"ELSE {r} + ({pos} - {r} * ({q} + 1)) // {q} END AS INTEGER)"
+    )
+
+
+KFOLD_SHUFFLED_SQL = f"""
+WITH ids AS (SELECT id, row_number() OVER (ORDER BY {_H}, id) - 1 AS pos, count(*) OVER () AS n
+             FROM (SELECT DISTINCT id FROM listings))
+SELECT l.id, {_fold_of('ids.pos', 'ids.n', 5)} AS fold FROM listings l JOIN ids USING (id)
+"""
+
+KFOLD_CONTIGUOUS_SQL = f"""
+SELECT id, {_fold_of('pos', 'n', 6)} AS fold
+FROM (SELECT id, row_number() OVER (ORDER BY id) - 1 AS pos, count(*) OVER () AS n FROM listings)
+"""
+
+SEQUENCE_IDS_SQL = "SELECT id, 30000 + row_number() OVER (ORDER BY id) - 1 AS seq FROM scoring_listings"
