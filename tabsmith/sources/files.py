@@ -28,9 +28,30 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
+# Read-side stand-in for a quoted empty field; Spark would otherwise read it as NULL.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read headed CSV with an explicit schema (no inference)."""
-    return spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    """Read headed CSV with an explicit schema (no inference).
+
+    An unquoted empty field is NULL and a quoted empty field (``""``) is the
+    empty text, so both survive a write and read.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StringType
+
+    df = (
+        spark.read.options(**_CSV_OPTIONS)
+        .option("multiLine", "true")
+        .option("emptyValue", _EMPTY_MARK)
+        .schema(schema)
+        .csv(path)
+    )
+    text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns(
+        {c: F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c)) for c in text_cols}
+    )
 
 
 def save_state(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
