@@ -100,15 +100,18 @@ def embedding_price_model(listings: DataFrame, scoring: DataFrame, out: str) ->
     )
     assemble = VectorAssembler(inputCols=[c + "_vec" for c in code_cols] + NUMERIC, outputCol="features")
     fm = FMRegressor(
-        featuresCol="features", labelCol="label", factorSize=8, maxIter=60, stepSize=0.05,
-        regParam=0.001, solver="adamW", seed=2023,
+        featuresCol="features", labelCol="__centred", factorSize=4, maxIter=100, stepSize=0.1,
+        regParam=0.01, solver="gd", seed=2023,
     )
     train = inputs.where(F.col("part") == "train")
-    model = Pipeline(stages=[onehot, assemble, fm]).fit(train)
+    # The regressor starts from zero, so it learns the label around its training mean.
+    centre = train.agg(F.avg("label")).first()[0]
+    model = Pipeline(stages=[onehot, assemble, fm]).fit(train.withColumn("__centred", F.col("label") - F.lit(centre)))
     save_model(model, f"{out}/model")
     scored = model.transform(inputs.where(F.col("part") != "train"))
     result = materialize(
-        scored.select("id", "part", F.col("prediction").alias("log_prediction"), "label", "target"), f"{out}/scored"
+        scored.select("id", "part", (F.col("prediction") + F.lit(centre)).alias("log_prediction"), "label", "target"),
+        f"{out}/scored",
     )
     valid = result.where(F.col("part") == "valid").withColumn("prediction", numeric.restore_target("log_prediction"))
     report(metrics.mean_absolute_error(valid, "log_prediction", "label"), f"{out}/log_mae", "embedding model log MAE")
