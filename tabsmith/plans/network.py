@@ -52,6 +52,8 @@ def network_inputs(listings: DataFrame, scoring: DataFrame, out: str) -> tuple[D
     state = fitted_listing_statistics(train, f"{out}/category_statistics")
     rows = apply_listing_statistics(rows, state)
     rows = rows.withColumn("last_review_isnull", F.col("last_review_isnull").cast("string"))
+    # Written once: the vocabulary, mean and scaler fits and the final coding all read it.
+    rows = materialize(rows, f"{out}/rows")
     train = rows.where(F.col("part") == "train")
 
     save_state(encoding.fit_vocabularies(train, CATEGORIES), f"{out}/vocabularies")
