@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.hashing import seeded_hash
+from ..functions.hashing import hash_bucket, seeded_hash
 
 
 def _num_partitions(df: DataFrame, partitions: int | None) -> int:
@@ -70,14 +70,42 @@ def shuffle_rows(
     return res
 
 
-def _cut_keys(ids: DataFrame, key: str, positions: Sequence[int]) -> list[tuple[int, object]]:
-    """(hash, key) of the distinct keys that sit at the given hash-order positions."""
-    if not positions:
-        return []
-    seq = sequence_ids(ids, ["__h", key], out="__pos")
-    rows = seq.filter(F.col("__pos").isin(list(positions))).select("__pos", "__h", key).collect()
-    found = {r["__pos"]: (r["__h"], r[key]) for r in rows}
-    return [found[p] for p in positions]
+CUT_BUCKET_BITS = 16
+
+
+def _bucket_counts(ids: DataFrame, bits: int = CUT_BUCKET_BITS) -> list[tuple[int, int]]:
+    """Distinct keys per hash bucket, in bucket order (at most ``2**bits`` rows)."""
+    counts = ids.groupBy(hash_bucket(F.col("__h"), bits).alias("__b")).agg(F.count(F.lit(1)).alias("__n"))
+    return sorted((r["__b"], r["__n"]) for r in counts.collect())
+
+
+def _cut_keys(
+    ids: DataFrame, key: str, positions: Sequence[int], counts: list[tuple[int, int]], bits: int = CUT_BUCKET_BITS
+) -> list[tuple[int, object]]:
+    """(hash, key) of the distinct keys at the given positions of the (hash, key) order.
+
+    Hash buckets are order-preserving, so the per-bucket counts locate the
+    bucket of each position; only the keys of that one bucket are ordered.
+    """
+    out = []
+    for p in positions:
+        before = 0
+        for bucket, n in counts:
+            if p < before + n:
+                row = (
+                    ids.where(hash_bucket(F.col("__h"), bits) == F.lit(bucket))
+                    .orderBy("__h", key)
+                    .offset(p - before)
+                    .limit(1)
+                    .select("__h", key)
+                    .first()
+                )
+                out.append((row["__h"], row[key]))
+                break
+            before += n
+        else:
+            raise IndexError(f"position {p} is beyond the {before} keys")
+    return out
 
 
 def _before(h: Column, key: Column, cut: tuple[int, object]) -> Column:
@@ -86,9 +114,10 @@ def _before(h: Column, key: Column, cut: tuple[int, object]) -> Column:
     return (h < F.lit(ch)) | ((h == F.lit(ch)) & (key < F.lit(ck)))
 
 
-def _distinct_hashed_keys(df: DataFrame, key: str, seed: int) -> tuple[DataFrame, int]:
+def _distinct_hashed_keys(df: DataFrame, key: str, seed: int) -> tuple[DataFrame, list[tuple[int, int]], int]:
     ids = df.select(key).where(F.col(key).isNotNull()).distinct().withColumn("__h", seeded_hash(seed, key))
-    return ids, ids.count()
+    counts = _bucket_counts(ids)
+    return ids, counts, sum(n for _, n in counts)
 
 
 def holdout_split(
@@ -105,7 +134,7 @@ def holdout_split(
     keys are shuffled; the rows themselves are classified in place against one
     cut key, so the table is never shuffled or joined back.
     """
-    ids, n = _distinct_hashed_keys(df, key, seed)
+    ids, counts, n = _distinct_hashed_keys(df, key, seed)
     k = int(round(fraction * n))  # Python's round() rounds halves to even
     h, kc = seeded_hash(seed, key), F.col(key)
     if k >= n:
@@ -113,7 +142,7 @@ def holdout_split(
     elif k <= 0:
         cond = F.lit(False)
     else:
-        cond = _before(h, kc, _cut_keys(ids, key, [k])[0])
+        cond = _before(h, kc, _cut_keys(ids, key, [k], counts)[0])
     return df.withColumn(out, F.when(cond, F.lit(labels[0])).otherwise(F.lit(labels[1])))
 
 
@@ -136,9 +165,9 @@ def kfold_shuffled(df: DataFrame, key: str, k: int, seed: int, out: str = "fold"
     Keys are cut into ``k`` runs of the hash order, so rows are classified
     against ``k - 1`` cut keys without a join back.
     """
-    ids, n = _distinct_hashed_keys(df, key, seed)
+    ids, counts, n = _distinct_hashed_keys(df, key, seed)
     starts = [s for s in _fold_starts(n, k) if s < n]
-    cuts = _cut_keys(ids, key, starts)
+    cuts = _cut_keys(ids, key, starts, counts)
     h, kc = seeded_hash(seed, key), F.col(key)
     fold = F.lit(0)
     for c in cuts:

@@ -20,7 +20,7 @@ from ..functions import numeric
 from ..operators import columns as cols
 from ..operators import encoding, metrics, models, splits
 from ..operators.models import TreeParams
-from ..sources.files import load_gbt_model, load_state, save_model, save_state, write_csv
+from ..sources.files import load_gbt_model, load_state, read_csv, save_model, save_state, write_csv
 from ..sources.tables import LISTING_FEATURE_KEYS, read_table
 from .common import materialize, report, run_dir
 from .listings import (
@@ -331,7 +331,7 @@ def price_batch_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
     state_path, model_path = fit_price_model(read_table(spark, folder, "listings"), out)
     priced = score_listings(read_table(spark, folder, "scoring_listings"), state_path, model_path)
     write_csv(priced, f"{out}/predictions")
-    return spark.read.schema("id bigint, target double").options(header="true").csv(f"{out}/predictions")
+    return read_csv(spark, f"{out}/predictions", "id bigint, target double")
 
 
 # --- single models -----------------------------------------------------------------

@@ -86,6 +86,7 @@ def test_csv_round_trip_keeps_text(spark):
 
 
 def _tiny_workbook(path):
+    # A made-up two-rule catalogue in the minimal .xlsx layout (shared and inline strings).
     sheet = (
         '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
         '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>'
