@@ -213,11 +213,11 @@ def _unit_products(df: DataFrame, a: str, b: str) -> DataFrame:
     return ub.withColumn("__prod", prod).withColumn("base_score", vectors.cosine(a, b)).drop("__ua", "__ub")
 
 
-def fit_scorer(pairs_df: DataFrame, label: str = "label") -> list[float]:
+def fit_scorer(pairs_df: DataFrame, label: str = "label"):
     """Least-squares weights of the element-wise unit-vector products (no intercept).
 
     The plain cosine is the all-ones weighting, so the fitted weights never do
-    worse on the pairs they were fitted on.
+    worse on the pairs they were fitted on.  Returns the weights and the model.
     """
     data = pairs_df.select(array_to_vector("__prod").alias("features"), F.col(label).alias("label"))
     model = LinearRegression(fitIntercept=False, regParam=0.0, solver="normal", standardization=False).fit(data)
