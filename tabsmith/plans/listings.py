@@ -129,20 +129,24 @@ def _listings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def date_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Year of each listing's review day (NULL when missing or unreadable)."""
     return _listings(spark, folder).select("id", dates.date_year("last_review").cast("int").alias("last_review_year"))
 
 
 def days_since_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from the review day to the as-of day 2019-07-08; missing days count from 2011-03-28."""
     d = dates.parse_day("last_review")
     return _listings(spark, folder).select("id", dates.days_since(d).cast("int").alias("days"))
 
 
 def months_since_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Days since the review divided by 30, fraction kept."""
     d = dates.parse_day("last_review")
     return _listings(spark, folder).select("id", dates.months_since(dates.days_since(d)).alias("months"))
 
 
 def floor_bucket_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookable days as whole months and weeks, rounded down."""
     return _listings(spark, folder).select(
         "id",
         numeric.floor_bucket("availability", 30).alias("availability_month"),
@@ -151,18 +155,21 @@ def floor_bucket_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_feature_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Review rate times the host's listing count."""
     return _listings(spark, folder).select(
         "id", numeric.product_feature("reviews_per_month", "calculated_host_listings_count").alias("reviews_per_month_count")
     )
 
 
 def category_cross_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Area group and room type combined into one code."""
     return _listings(spark, folder).select(
         "id", numeric.category_cross("neighbourhood_group", "room_type").alias("neighbourhood_group_room_type")
     )
 
 
 def log_target_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing prices in log space, ln(1 + price)."""
     return _listings(spark, folder).select("id", numeric.log_target("target").alias("label"))
 
 

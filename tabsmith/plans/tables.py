@@ -175,18 +175,22 @@ def _scaled(spark: SparkSession, folder: str, kind: str, columns: list[str]) ->
 
 
 def scale_min_max_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing columns scaled by the fitted minimum and range."""
     return _scaled(spark, folder, "min_max", SCALED_COLUMNS)
 
 
 def scale_standard_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing columns standardised by the fitted mean and population deviation."""
     return _scaled(spark, folder, "standard", SCALED_COLUMNS)
 
 
 def scale_robust_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing columns scaled by the fitted median and interquartile range."""
     return _scaled(spark, folder, "robust", SCALED_COLUMNS)
 
 
 def scale_robust_approx_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Robust scaling with approximate quartiles, in bounded memory for very large tables."""
     return _scaled(spark, folder, "robust_approx", ["minimum_nights", "availability"])
 
 
