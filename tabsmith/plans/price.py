@@ -32,7 +32,7 @@ from .listings import (
 
 SPLIT_SEED = 2023
 
-# Quick settings used by the jobs; the reference presets live in operators.models.
+# Quick settings used by the jobs; the full-size presets live in operators.models.
 QUICK_SQUARED = TreeParams(loss="squared", trees=12, rate=0.25, depth=5)
 QUICK_ABSOLUTE = TreeParams(loss="absolute", trees=12, rate=0.25, depth=5)
 # The ensemble fits 18 models, so each is smaller.
