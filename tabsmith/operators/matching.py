@@ -27,6 +27,9 @@ DEFAULT_THRESHOLD = 0.80
 # keep blocks well below that.
 MAX_BROADCAST_RULES = 20_000
 
+# Upper bound on the whole rule matrix (rules x dims x 8 bytes) read to the driver.
+MAX_RULE_MATRIX_BYTES = 2 << 30
+
 
 def join_rules(texts: DataFrame, rules: DataFrame, how: str = "inner", key: str = "rule_id") -> DataFrame:
     """Attach ``rule_text`` and ``rule_order`` by exact rule id text (NULL matches nothing)."""
@@ -37,8 +40,17 @@ def join_rules(texts: DataFrame, rules: DataFrame, how: str = "inner", key: str
 def _rule_blocks(rules: DataFrame, vector: str, block_size: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Collect the catalogue block by block as (orders, unit matrix, norms).
 
-    Only called for the rule side, whose size is checked by the caller.
+    The catalogue's size is checked before anything is collected: beyond
+    ``MAX_RULE_MATRIX_BYTES`` the call fails instead of exhausting the driver.
     """
+    size = rules.select(
+        F.count(F.lit(1)).alias("n"), F.max(F.size(F.col(vector))).alias("dim")
+    ).first()
+    if size["n"] and size["n"] * max(size["dim"] or 0, 1) * 8 > MAX_RULE_MATRIX_BYTES:
+        raise ValueError(
+            f"rule matrix of {size['n']} x {size['dim']} exceeds {MAX_RULE_MATRIX_BYTES} bytes; "
+            "split the catalogue and match each part"
+        )
     rows = rules.select("rule_order", vector).orderBy("rule_order").collect()
     blocks = []
     for start in range(0, len(rows), block_size):
