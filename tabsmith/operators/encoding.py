@@ -119,17 +119,28 @@ def fit_fold_statistics(
 
 
 def apply_fold_statistics(
-    df: DataFrame, state: DataFrame, outputs: dict[str, dict[str, str]], fold: str
+    df: DataFrame,
+    state: DataFrame,
+    outputs: dict[str, dict[str, str]],
+    fold: str,
+    key_of: dict[str, str] | None = None,
+    state_fold: str = "fold",
 ) -> DataFrame:
-    """Attach fold statistics by (fold, key value); unseen or NULL keys give NULL."""
+    """Attach fold statistics by (fold, key value); unseen or NULL keys give NULL.
+
+    ``fold`` names the column of ``df`` holding the fold whose statistics a
+    row gets; ``key_of`` maps a fitted column name to the column of ``df``
+    holding its key (by default the same name).
+    """
     out = df
     for column, fields in outputs.items():
+        key = (key_of or {}).get(column, column)
         slice_ = state.where(F.col("column_name") == F.lit(column)).select(
-            F.col(fold).alias("__fold"),
+            F.col(state_fold).alias("__fold"),
             F.col("value").alias("__key"),
             *[F.col(f).alias(o) for f, o in fields.items()],
         )
-        cond = (F.col(fold) == F.col("__fold")) & (F.col(column).cast("bigint") == F.col("__key"))
+        cond = (F.col(fold) == F.col("__fold")) & (F.col(key).cast("bigint") == F.col("__key"))
         out = out.join(slice_, cond, "left").drop("__fold", "__key")
     return out
 

@@ -157,18 +157,12 @@ def _fold_outputs(extra_measure: bool) -> dict[str, dict[str, str]]:
 
 
 def _with_fold_stats(df: DataFrame, state: DataFrame, f: int, extra_measure: bool) -> DataFrame:
+    """Attach the statistics of fold model ``f`` to every row of ``df``."""
     tagged = df.withColumn("__model", F.lit(f))
-    outputs = _fold_outputs(extra_measure)
-    keyed = dict(outputs)
-    res = tagged
-    for column, fields in keyed.items():
-        key = "room_type" if column == "room_type_host_listings" else column
-        slice_ = state.where(F.col("column_name") == F.lit(column)).select(
-            F.col("fold").alias("__fold"), F.col("value").alias("__key"), *[F.col(a).alias(b) for a, b in fields.items()]
-        )
-        cond = (F.col("__model") == F.col("__fold")) & (F.col(key).cast("bigint") == F.col("__key"))
-        res = res.join(slice_, cond, "left").drop("__fold", "__key")
-    return res.drop("__model")
+    out = encoding.apply_fold_statistics(
+        tagged, state, _fold_outputs(extra_measure), "__model", key_of={"room_type_host_listings": "room_type"}
+    )
+    return out.drop("__model")
 
 
 def _features(extra_measure: bool) -> list[str]:
