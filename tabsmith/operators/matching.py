@@ -1,15 +1,22 @@
 """Text-to-rule joins and vector similarity matching.
 
 The rule catalogue is a dimension table.  Scoring texts against it is a dense
-matrix product: each Arrow batch of text vectors is multiplied by the rule
-matrix inside ``mapInPandas``, and only the reduced result (the best rule, or
-the scores when every pair is wanted) leaves the task.  No text-by-rule pair
-table is ever shuffled.
-
-The rule matrix is shipped to executors as a broadcast variable.  Its size is
-checked first: beyond ``max_broadcast_rules`` rules the catalogue is split into
-blocks, each block is matched with its own broadcast, and the per-block
-winners are reduced per text with one grouped aggregate.
+matrix product done inside pandas UDFs on Arrow batches; only the reduced
+result (the best rule, or the scores when every pair is wanted) leaves a task.
+
+Two physical strategies, chosen by the catalogue's checked size:
+
+* Broadcast: when the rule matrix (rules x dims x 8 bytes) is at most
+  ``max_broadcast_bytes`` it is shipped once to every executor and each Arrow
+  batch of texts is multiplied by it in ``mapInPandas``.  No shuffle at all.
+* Block join: beyond that bound nothing goes through the driver.  Distinct
+  text vectors (pre-aggregated map-side, so exact copies of one vector shrink
+  to one row per task before the shuffle) are hashed into text blocks, rules
+  into rule blocks, and every (text block, rule block) cell is scored by a
+  co-grouped pandas UDF that reads at most one block of each side.  Per-block
+  winners are reduced per distinct vector, and the answer is joined back to
+  every text row; a hot vector shared by many rows is a skewed join key that
+  adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -23,12 +30,20 @@ from pyspark.sql import functions as F
 
 DEFAULT_THRESHOLD = 0.80
 
-# Rules per broadcast block; 100k rules of 1,024 float64 dims is ~800 MB, so
-# keep blocks well below that.
-MAX_BROADCAST_RULES = 20_000
+# Largest rule matrix (rules x dims x 8 bytes) that is broadcast whole.
+MAX_BROADCAST_BYTES = 256 << 20
 
-# Upper bound on the whole rule matrix (rules x dims x 8 bytes) read to the driver.
-MAX_RULE_MATRIX_BYTES = 2 << 30
+# Target rows per block on each side of the block join; a cell holds at most
+# one text block and one rule block (8,192 x 1,024 float64 dims is 64 MB each).
+TEXT_BLOCK = 8_192
+RULE_BLOCK = 8_192
+
+# Texts multiplied by a rule matrix at a time, bounding the cosine matrix.
+CHUNK = 1_024
+
+# Seed of the second vector hash; with xxhash64's own seed it gives a 128-bit
+# identity for distinct vectors.
+SECOND_HASH_SEED = 1
 
 
 def join_rules(texts: DataFrame, rules: DataFrame, how: str = "inner", key: str = "rule_id") -> DataFrame:
@@ -37,41 +52,20 @@ def join_rules(texts: DataFrame, rules: DataFrame, how: str = "inner", key: str
     return texts.join(r, F.col(key) == F.col("__rid"), how).drop("__rid")
 
 
-def _rule_blocks(rules: DataFrame, vector: str, block_size: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Collect the catalogue block by block as (orders, unit matrix, norms).
+def _catalogue_size(rules: DataFrame, vector: str) -> tuple[int, int]:
+    """(rules, largest vector length) in one aggregate."""
+    size = rules.select(F.count(F.lit(1)).alias("n"), F.max(F.size(F.col(vector))).alias("dim")).first()
+    return int(size["n"]), max(int(size["dim"] or 0), 0)
 
-    The catalogue's size is checked before anything is collected: beyond
-    ``MAX_RULE_MATRIX_BYTES`` the call fails instead of exhausting the driver.
-    """
-    size = rules.select(
-        F.count(F.lit(1)).alias("n"), F.max(F.size(F.col(vector))).alias("dim")
-    ).first()
-    if size["n"] and size["n"] * max(size["dim"] or 0, 1) * 8 > MAX_RULE_MATRIX_BYTES:
-        raise ValueError(
-            f"rule matrix of {size['n']} x {size['dim']} exceeds {MAX_RULE_MATRIX_BYTES} bytes; "
-            "split the catalogue and match each part"
-        )
-    rows = rules.select("rule_order", vector).orderBy("rule_order").collect()
-    blocks = []
-    for start in range(0, len(rows), block_size):
-        part = rows[start : start + block_size]
-        orders = np.array([r["rule_order"] for r in part], dtype=np.int64)
-        mat = np.array([r[vector] for r in part], dtype=np.float64)
-        if mat.ndim != 2:
-            mat = mat.reshape(len(part), -1)
-        norms = np.sqrt((mat * mat).sum(axis=1))
-        blocks.append((orders, mat, norms))
-    return blocks
-
-
-def _text_matrix(values: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """Stack a batch of vectors; rows with NULL vectors become zero rows."""
+
+def _matrix(values: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Stack vectors as float64 rows; NULL vectors become zero rows.  Returns (matrix, norms)."""
     ok = values.notna().to_numpy()
     dim = next((len(v) for v in values[ok]), 0)
     mat = np.zeros((len(values), dim), dtype=np.float64)
-    if ok.any():
+    if ok.any() and dim:
         mat[ok] = np.stack([np.asarray(v, dtype=np.float64) for v in values[ok]])
-    return mat, ok
+    return mat, np.sqrt((mat * mat).sum(axis=1))
 
 
 def _cosines(t: np.ndarray, t_norm: np.ndarray, r: np.ndarray, r_norm: np.ndarray) -> np.ndarray:
@@ -82,61 +76,177 @@ def _cosines(t: np.ndarray, t_norm: np.ndarray, r: np.ndarray, r_norm: np.ndarra
         return np.where(denom > 0, dots / denom, np.nan)
 
 
-def _best_kernel(key: str, vector: str, bc):
+def _best_of(tmat, tnorm, orders, rmat, rnorm) -> tuple[np.ndarray, np.ndarray]:
+    """Best rule order and cosine per text row (NaN when no rule has a defined cosine).
+
+    Rules must be sorted by order: argmax takes the first maximum, so ties go
+    to the lowest order.
+    """
+    n = len(tmat)
+    best_order = np.full(n, np.nan)
+    best_sim = np.full(n, np.nan)
+    if not len(orders) or not tmat.shape[1] or not rmat.shape[1]:
+        return best_order, best_sim
+    for start in range(0, n, CHUNK):
+        part = slice(start, start + CHUNK)
+        sims = _cosines(tmat[part], tnorm[part], rmat, rnorm)
+        valid = ~np.isnan(sims)
+        has = valid.any(axis=1)
+        filled = np.where(valid, sims, -np.inf)
+        idx = filled.argmax(axis=1)
+        rows = np.arange(len(idx))
+        best_sim[part] = np.where(has, filled[rows, idx], np.nan)
+        best_order[part] = np.where(has, orders[idx], np.nan)
+    return best_order, best_sim
+
+
+def _nullable_long(values: np.ndarray) -> pd.Series:
+    return pd.array([None if np.isnan(v) else int(v) for v in values], dtype="Int64")
+
+
+def _broadcast_rules(rules: DataFrame, vector: str):
+    """Ship the (size-checked) rule matrix to every executor as (orders, matrix, norms)."""
+    pdf = rules.select("rule_order", vector).orderBy("rule_order").toPandas()
+    orders = pdf["rule_order"].to_numpy(dtype=np.int64)
+    mat, norms = _matrix(pdf[vector])
+    return rules.sparkSession.sparkContext.broadcast((orders, mat, norms))
+
+
+def _broadcast_best_kernel(key: str, vector: str, bc):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         orders, rmat, rnorm = bc.value
         for pdf in batches:
-            tmat, ok = _text_matrix(pdf[vector])
-            tnorm = np.sqrt((tmat * tmat).sum(axis=1)) if tmat.size else np.zeros(len(pdf))
-            n = len(pdf)
-            best_order = np.full(n, np.nan)
-            best_sim = np.full(n, np.nan)
-            if len(orders) and tmat.shape[1]:
-                sims = _cosines(tmat, tnorm, rmat, rnorm)
-                valid = ~np.isnan(sims)
-                has = valid.any(axis=1) & ok
-                filled = np.where(valid, sims, -np.inf)
-                # argmax returns the first maximum: rules are sorted by
-                # rule_order, so ties go to the lowest order.
-                idx = filled.argmax(axis=1)
-                best_sim = np.where(has, filled[np.arange(n), idx], np.nan)
-                best_order = np.where(has, orders[idx], np.nan)
-            yield pd.DataFrame(
-                {
-                    key: pdf[key].to_numpy(),
-                    "best_order": pd.array(
-                        [None if np.isnan(o) else int(o) for o in best_order], dtype="Int64"
-                    ),
-                    "similarity": best_sim,
-                }
-            )
+            tmat, tnorm = _matrix(pdf[vector])
+            best_order, best_sim = _best_of(tmat, tnorm, orders, rmat, rnorm)
+            yield pd.DataFrame({key: pdf[key].to_numpy(), "best_order": _nullable_long(best_order), "similarity": best_sim})
 
     return run
 
 
-def _all_pairs_kernel(key: str, vector: str, bc):
+def _broadcast_pairs_kernel(key: str, vector: str, bc):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         orders, rmat, rnorm = bc.value
         for pdf in batches:
             pdf = pdf[pdf[vector].notna()]
             if pdf.empty or not len(orders):
                 continue
-            tmat, _ = _text_matrix(pdf[vector])
-            tnorm = np.sqrt((tmat * tmat).sum(axis=1))
-            sims = _cosines(tmat, tnorm, rmat, rnorm)
-            yield pd.DataFrame(
-                {
-                    key: np.repeat(pdf[key].to_numpy(), len(orders)),
-                    "rule_order": np.tile(orders, len(pdf)),
-                    "similarity": sims.reshape(-1),
-                }
-            )
+            tmat, tnorm = _matrix(pdf[vector])
+            for start in range(0, len(pdf), CHUNK):
+                part = slice(start, start + CHUNK)
+                sims = _cosines(tmat[part], tnorm[part], rmat, rnorm)
+                keys = pdf[key].to_numpy()[part]
+                yield pd.DataFrame(
+                    {
+                        key: np.repeat(keys, len(orders)),
+                        "rule_order": np.tile(orders, len(keys)),
+                        "similarity": sims.reshape(-1),
+                    }
+                )
 
     return run
 
 
-def _broadcast(spark, block):
-    return spark.sparkContext.broadcast(block)
+# --- block join ------------------------------------------------------------------------------
+
+
+def _with_vector_id(df: DataFrame, vector: str) -> DataFrame:
+    """Add ``__h1``/``__h2``: two independently seeded 64-bit hashes of the vector (NULL for NULL)."""
+    present = F.col(vector).isNotNull()
+    return df.withColumn("__h1", F.when(present, F.xxhash64(F.col(vector)))).withColumn(
+        "__h2", F.when(present, F.xxhash64(F.lit(SECOND_HASH_SEED), F.col(vector)))
+    )
+
+
+def _blocks(texts: DataFrame, rules: DataFrame, vector: str, rule_vector: str, n_rules: int, text_block: int, rule_block: int):
+    """Replicate distinct text vectors over rule blocks and rules over text blocks.
+
+    Returns (text side, rule side), both keyed by ``__tb``/``__rb``.  The text
+    count is an upper bound on distinct vectors, so blocks are at most
+    ``text_block`` rows on average.
+    """
+    n_texts = texts.count()
+    t_blocks = max(1, -(-n_texts // text_block))
+    r_blocks = max(1, -(-n_rules // rule_block))
+    uniq = (
+        _with_vector_id(texts.select(vector), vector)
+        .where(F.col("__h1").isNotNull())
+        .groupBy("__h1", "__h2")
+        .agg(F.first(vector).alias("__tv"))
+    )
+    t_side = uniq.withColumn("__tb", F.pmod(F.col("__h1"), F.lit(t_blocks))).withColumn(
+        "__rb", F.explode(F.sequence(F.lit(0), F.lit(r_blocks - 1)))
+    )
+    r_side = (
+        rules.select(F.col("rule_order").alias("__order"), F.col(rule_vector).alias("__rv"))
+        .withColumn("__rb", F.pmod(F.xxhash64(F.col("__order")), F.lit(r_blocks)))
+        .withColumn("__tb", F.explode(F.sequence(F.lit(0), F.lit(t_blocks - 1))))
+    )
+    return t_side, r_side
+
+
+def _cell_rules(r: pd.DataFrame):
+    r = r.sort_values("__order", kind="stable")
+    mat, norms = _matrix(r["__rv"])
+    return r["__order"].to_numpy(dtype=np.int64), mat, norms
+
+
+def _cell_best(t: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
+    """Best rule of one rule block for each distinct text vector of one text block."""
+    if t.empty or r.empty:
+        return pd.DataFrame({"__h1": [], "__h2": [], "best_order": [], "similarity": []})
+    orders, rmat, rnorm = _cell_rules(r)
+    tmat, tnorm = _matrix(t["__tv"])
+    best_order, best_sim = _best_of(tmat, tnorm, orders, rmat, rnorm)
+    keep = ~np.isnan(best_sim)
+    return pd.DataFrame(
+        {
+            "__h1": t["__h1"].to_numpy()[keep],
+            "__h2": t["__h2"].to_numpy()[keep],
+            "best_order": best_order[keep].astype(np.int64),
+            "similarity": best_sim[keep],
+        }
+    )
+
+
+def _cell_pairs(t: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
+    """Cosine of each distinct text vector of one text block against each rule of one rule block."""
+    if t.empty or r.empty:
+        return pd.DataFrame({"__h1": [], "__h2": [], "rule_order": [], "similarity": []})
+    orders, rmat, rnorm = _cell_rules(r)
+    tmat, tnorm = _matrix(t["__tv"])
+    sims = _cosines(tmat, tnorm, rmat, rnorm)
+    return pd.DataFrame(
+        {
+            "__h1": np.repeat(t["__h1"].to_numpy(), len(orders)),
+            "__h2": np.repeat(t["__h2"].to_numpy(), len(orders)),
+            "rule_order": np.tile(orders, len(t)),
+            "similarity": sims.reshape(-1),
+        }
+    )
+
+
+def _cells(t_side: DataFrame, r_side: DataFrame, fn, schema: str) -> DataFrame:
+    keys = ["__tb", "__rb"]
+    return t_side.groupBy(*keys).cogroup(r_side.groupBy(*keys)).applyInPandas(fn, schema)
+
+
+def _block_best(src, rules, key, vector, rule_vector, n_rules, text_block, rule_block) -> DataFrame:
+    t_side, r_side = _blocks(src, rules, vector, rule_vector, n_rules, text_block, rule_block)
+    cells = _cells(t_side, r_side, _cell_best, "__h1 bigint, __h2 bigint, best_order bigint, similarity double")
+    pick = F.struct(F.col("similarity"), -F.col("best_order"))
+    best = cells.groupBy("__h1", "__h2").agg(F.max_by(F.struct("best_order", "similarity"), pick).alias("b"))
+    joined = _with_vector_id(src, vector).join(best, ["__h1", "__h2"], "left")
+    return joined.select(key, "b.best_order", "b.similarity")
+
+
+def _block_pairs(src, rules, key, vector, rule_vector, n_rules, text_block, rule_block) -> DataFrame:
+    t_side, r_side = _blocks(src, rules, vector, rule_vector, n_rules, text_block, rule_block)
+    cells = _cells(t_side, r_side, _cell_pairs, "__h1 bigint, __h2 bigint, rule_order bigint, similarity double")
+    rows = _with_vector_id(src.where(F.col(vector).isNotNull()), vector)
+    return rows.join(cells, ["__h1", "__h2"]).select(key, "rule_order", "similarity")
+
+
+# --- public operators --------------------------------------------------------------------------
 
 
 def best_rule(
@@ -145,27 +255,22 @@ def best_rule(
     key: str = "text_id",
     vector: str = "embedding",
     rule_vector: str = "embedding",
-    block_size: int = MAX_BROADCAST_RULES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    text_block: int = TEXT_BLOCK,
+    rule_block: int = RULE_BLOCK,
 ) -> DataFrame:
-    """Per text: ``best_order`` (rule_order of the highest cosine, lowest order on ties)
-    and ``similarity``.  NULL or zero vectors give NULLs.  Every text is kept.
+    """Per text row: ``best_order`` (rule_order of the highest cosine, lowest order on
+    ties) and ``similarity``.  NULL or zero vectors give NULLs.  Every row is kept.
 
-    ``rules`` needs ``rule_order`` and ``rule_vector``.
+    ``rules`` needs ``rule_order`` and ``rule_vector``.  The rule matrix is
+    broadcast when it fits ``max_broadcast_bytes``; otherwise the block join runs.
     """
-    spark = texts.sparkSession
-    blocks = _rule_blocks(rules, rule_vector, block_size)
-    schema = f"{key} bigint, best_order bigint, similarity double"
     src = texts.select(key, vector)
-    if len(blocks) <= 1:
-        block = blocks[0] if blocks else (np.zeros(0, np.int64), np.zeros((0, 0)), np.zeros(0))
-        return src.mapInPandas(_best_kernel(key, vector, _broadcast(spark, block)), schema)
-    parts = [src.mapInPandas(_best_kernel(key, vector, _broadcast(spark, b)), schema) for b in blocks]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    pick = F.struct(F.coalesce(F.col("similarity"), F.lit(float("-inf"))), -F.col("best_order"))
-    best = union.groupBy(key).agg(F.max_by(F.struct("best_order", "similarity"), pick).alias("b"))
-    return best.select(key, "b.best_order", "b.similarity")
+    schema = f"{key} bigint, best_order bigint, similarity double"
+    n_rules, dim = _catalogue_size(rules, rule_vector)
+    if n_rules * max(dim, 1) * 8 <= max_broadcast_bytes:
+        return src.mapInPandas(_broadcast_best_kernel(key, vector, _broadcast_rules(rules, rule_vector)), schema)
+    return _block_best(src, rules, key, vector, rule_vector, n_rules, text_block, rule_block)
 
 
 def similarity_pairs(
@@ -174,25 +279,22 @@ def similarity_pairs(
     key: str = "text_id",
     vector: str = "embedding",
     rule_vector: str = "embedding",
-    block_size: int = MAX_BROADCAST_RULES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    text_block: int = TEXT_BLOCK,
+    rule_block: int = RULE_BLOCK,
 ) -> DataFrame:
-    """Cosine of every text (with a non-NULL vector) against every rule.
+    """Cosine of every text row (with a non-NULL vector) against every rule.
 
     ``similarity`` is NULL when either vector is all zero.
     """
-    spark = texts.sparkSession
-    schema = f"{key} bigint, rule_order bigint, similarity double"
     src = texts.select(key, vector)
-    parts = [
-        src.mapInPandas(_all_pairs_kernel(key, vector, _broadcast(spark, b)), schema)
-        for b in _rule_blocks(rules, rule_vector, block_size)
-    ]
-    if not parts:
-        return spark.createDataFrame([], schema)
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.withColumn("similarity", F.when(~F.isnan("similarity"), F.col("similarity")))
+    schema = f"{key} bigint, rule_order bigint, similarity double"
+    n_rules, dim = _catalogue_size(rules, rule_vector)
+    if n_rules * max(dim, 1) * 8 <= max_broadcast_bytes:
+        pairs = src.mapInPandas(_broadcast_pairs_kernel(key, vector, _broadcast_rules(rules, rule_vector)), schema)
+    else:
+        pairs = _block_pairs(src, rules, key, vector, rule_vector, n_rules, text_block, rule_block)
+    return pairs.withColumn("similarity", F.when(~F.isnan("similarity"), F.col("similarity")))
 
 
 def accept_match(
