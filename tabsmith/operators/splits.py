@@ -37,11 +37,14 @@ def sequence_ids(
     """Number rows consecutively from ``offset`` in the order of ``order_by``.
 
     Rows equal in every order column are interchangeable copies and receive
-    distinct but arbitrary numbers among themselves.
+    distinct but arbitrary numbers among themselves.  The input row position
+    is the last range key, so copies of one hot value are spread over several
+    ranges (tasks) instead of landing in one.
     """
-    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    order = [F.col(c) if isinstance(c, str) else c for c in order_by] + [F.col("__tie")]
     n = _num_partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    spread = df.withColumn("__tie", F.monotonically_increasing_id())
+    ranged = spread.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("__pid", F.spark_partition_id()).withColumn(
         "__local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     )
@@ -52,7 +55,7 @@ def sequence_ids(
     return (
         tagged.join(F.broadcast(offsets), "__pid")
         .withColumn(out, F.lit(offset).cast("bigint") + F.col("__off") + F.col("__local"))
-        .drop("__pid", "__local", "__off")
+        .drop("__pid", "__local", "__off", "__tie")
     )
 
 

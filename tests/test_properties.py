@@ -48,6 +48,20 @@ def test_sequence_ids_are_consecutive(spark, listings):
     assert [r["id"] for r in ordered] == sorted(r["id"] for r in ordered)
 
 
+def test_sequence_ids_spread_copies_of_a_hot_value(spark):
+    # Half the rows are exact copies of one id; the rest are distinct ids.
+    hot = spark.range(4000).select(F.lit(7).cast("long").alias("id"))
+    rest = spark.range(4000).select((F.col("id") + 100).alias("id"))
+    df = hot.unionByName(rest).repartition(4)
+    seq = splits.sequence_ids(df, ["id"], out="seq", partitions=8)
+    agg = seq.agg(F.min("seq"), F.max("seq"), F.countDistinct("seq")).first()
+    assert tuple(agg) == (0, 7999, 8000)
+    ordered = [r["id"] for r in seq.orderBy("seq").select("id").collect()]
+    assert ordered == sorted(ordered)
+    per_task = [r["count"] for r in seq.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert max(per_task) < 4000
+
+
 def test_shuffle_depends_only_on_seed_and_key(spark):
     df = spark.range(500).withColumnRenamed("id", "k")
     a = splits.shuffle_rows(df, "k", 7, batch_size=16)
