@@ -2,7 +2,8 @@
 
 Group statistics are computed with a grouped aggregate (partial aggregation
 before the shuffle, so a hot group is pre-combined) and attached with a left
-join; no window sends a whole large group to one task.  Directional fills are
+join; no window sends a whole large group to one task, and exact medians
+come from ``quantiles.exact_quantiles`` rather than a one-buffer aggregate.  Directional fills are
 the exception: they need each series in order, and a series is one row per
 entity and day after collapsing copies, so its length is bounded by the
 calendar span rather than by the table size.
@@ -18,11 +19,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from .quantiles import exact_quantiles
+
 METHODS = ("mean", "median", "median_approx", "mode", "zero", "pad", "bfill")
 
 
 def _fill_from_stat(df: DataFrame, group: str, column: str, stat: Column, out: str) -> DataFrame:
     stats = df.where(F.col(group).isNotNull()).groupBy(group).agg(stat.alias("__fill"))
+    return _fill_from_table(df, group, column, stats, out)
+
+
+def _fill_from_table(df: DataFrame, group: str, column: str, stats: DataFrame, out: str) -> DataFrame:
+    """Coalesce ``column`` with ``__fill`` of a table keyed by ``group`` (left join)."""
     stats = stats.withColumnRenamed(group, "__g")
     joined = df.join(stats, F.col(group) == F.col("__g"), "left")
     return joined.withColumn(out, F.coalesce(F.col(column), F.col("__fill").cast(df.schema[column].dataType))).drop(
@@ -36,8 +44,13 @@ def fill_group_mean(df: DataFrame, group: str, column: str, out: str | None = No
 
 
 def fill_group_median(df: DataFrame, group: str, column: str, out: str | None = None) -> DataFrame:
-    """Fill NULLs with the exact group median (mean of the two middle values for even counts)."""
-    return _fill_from_stat(df, group, column, F.percentile(F.col(column), 0.5), out or column)
+    """Fill NULLs with the exact group median (mean of the two middle values for even counts).
+
+    The median comes from a distributed count-and-rank pass, so a group
+    holding most rows is never merged whole in one task.
+    """
+    med = exact_quantiles(df.where(F.col(group).isNotNull()), [column], [0.5], group=[group])
+    return _fill_from_table(df, group, column, med.select(group, F.col("q0").alias("__fill")), out or column)
 
 
 def fill_group_median_approx(
