@@ -69,3 +69,29 @@ def hashed_ngram_vectors(df: DataFrame, key: str, text: str, dim: int = 64, out:
     unit = vec.select(key, F.transform("__v", lambda x: x / norm).alias(out))
     zero = F.array_repeat(F.lit(0.0), dim)
     return df.select(key).join(unit, key, "left").withColumn(out, F.coalesce(F.col(out), zero))
+
+
+def pool_vectors(tokens: DataFrame, key: str, vector: str) -> DataFrame:
+    """Pool token vectors per ``key``: ``n`` token rows, element-wise ``sqrt_pooled``
+    (sum / sqrt(n)), ``mean_pooled`` (sum / n) and ``max_pooled``, in double.
+
+    Each vector is exploded to (key, position, value) and summed and maximised
+    per (key, position) with map-side partial aggregation, so a key holding
+    most token rows is combined before the shuffle.  Only the per-position
+    results (bounded by the vector width) are regrouped into one array per key.
+    NULL vectors count as tokens but add nothing.
+    """
+    counts = tokens.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    cells = tokens.where(F.col(vector).isNotNull()).select(key, F.posexplode(vector).alias("__i", "__x"))
+    per_pos = cells.groupBy(key, "__i").agg(
+        F.sum(F.col("__x").cast("double")).alias("__s"), F.max(F.col("__x").cast("double")).alias("__m")
+    )
+    per_key = per_pos.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("__i", "__s", "__m"))).alias("__p"))
+    n = F.col("n").cast("double")
+    return counts.join(per_key, key, "left").select(
+        key,
+        "n",
+        F.transform("__p", lambda p: p["__s"] / F.sqrt(n)).alias("sqrt_pooled"),
+        F.transform("__p", lambda p: p["__s"] / n).alias("mean_pooled"),
+        F.transform("__p", lambda p: p["__m"]).alias("max_pooled"),
+    )

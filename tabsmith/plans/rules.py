@@ -86,16 +86,7 @@ def embed_text_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def pool_embeddings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Token vectors pooled per text: sum / sqrt(n), mean and element-wise max."""
-    tokens = _t(spark, folder, "token_vectors")
-    grouped = tokens.groupBy("text_id").agg(F.count(F.lit(1)).alias("n"), F.collect_list("vector").alias("__vs"))
-    summed = grouped.withColumn("__sum", vectors.elementwise_sum(F.col("__vs")))
-    return summed.select(
-        "text_id",
-        "n",
-        F.transform("__sum", lambda x: x / F.sqrt(F.col("n").cast("double"))).alias("sqrt_pooled"),
-        F.transform("__sum", lambda x: x / F.col("n").cast("double")).alias("mean_pooled"),
-        vectors.elementwise_max(F.col("__vs")).alias("max_pooled"),
-    )
+    return embedding.pool_vectors(_t(spark, folder, "token_vectors"), "text_id", "vector")
 
 
 def l2_normalize_job(spark: SparkSession, folder: str) -> DataFrame:

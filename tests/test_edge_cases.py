@@ -212,3 +212,15 @@ def test_tokens_keep_placeholders_and_limit(spark):
     toks = [r[0] for r in df.select(text_tokens("t")).collect()]
     assert toks[0] == ["{set}", "左", "后", "风", "量", "{num}", "档"]
     assert len(toks[1]) == 512
+
+
+def test_pool_vectors_with_null_vectors(spark):
+    from tabsmith.operators import embedding
+
+    df = spark.createDataFrame(
+        [(1, [1.0, -2.0]), (1, [3.0, 4.0]), (1, None), (1, [0.0, 1.0]), (2, None)], "text_id long, vector array<float>"
+    )
+    out = {r["text_id"]: r for r in embedding.pool_vectors(df, "text_id", "vector").collect()}
+    assert out[1]["n"] == 4 and out[1]["mean_pooled"] == [1.0, 0.75] and out[1]["max_pooled"] == [3.0, 4.0]
+    assert approx(out[1]["sqrt_pooled"], [2.0, 1.5])
+    assert out[2]["n"] == 1 and out[2]["sqrt_pooled"] is None
