@@ -21,11 +21,11 @@ def _token_pattern(placeholders: tuple[str, ...]) -> str:
 
 def text_tokens(
     c: str | Column,
-    max_tokens: int = MAX_TOKENS,
+    max_tokens: int | None = MAX_TOKENS,
     keep_placeholders: bool = True,
     placeholders: tuple[str, ...] = PLACEHOLDERS,
 ) -> Column:
-    """Lower-case a text and split it into at most ``max_tokens`` tokens.
+    """Lower-case a text and split it into at most ``max_tokens`` tokens (all when None).
 
     Chinese text has no spaces to split on, so a token is one character
     (white space included) unless it is one of the placeholders.
@@ -33,4 +33,4 @@ def text_tokens(
     lowered = F.lower(F.col(c) if isinstance(c, str) else c)
     pattern = _token_pattern(placeholders) if keep_placeholders else "(?s)."
     tokens = F.regexp_extract_all(lowered, F.lit(pattern), 0)
-    return F.slice(tokens, 1, max_tokens)
+    return tokens if max_tokens is None else F.slice(tokens, 1, max_tokens)

@@ -43,10 +43,11 @@ def encode_with(
 def hashed_ngram_vectors(df: DataFrame, key: str, text: str, dim: int = 64, out: str = "embedding") -> DataFrame:
     """Unit-length hashed counts of tokens and token bigrams, one vector per key.
 
-    Texts without tokens get a zero vector.  One grouped aggregate per key;
-    a text contributes at most ``2 * 512`` features (the token limit).
+    Texts without tokens get a zero vector.  The whole text is read: every
+    token and adjacent pair counts, with no model-input length cut.  Counts are
+    combined per (key, bucket) map-side before one grouped aggregate per key.
     """
-    toks = df.select(key, text_tokens(text).alias("__t"))
+    toks = df.select(key, text_tokens(text, max_tokens=None).alias("__t"))
     grams = toks.select(
         key,
         F.explode(

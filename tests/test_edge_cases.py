@@ -224,3 +224,12 @@ def test_pool_vectors_with_null_vectors(spark):
     assert out[1]["n"] == 4 and out[1]["mean_pooled"] == [1.0, 0.75] and out[1]["max_pooled"] == [3.0, 4.0]
     assert approx(out[1]["sqrt_pooled"], [2.0, 1.5])
     assert out[2]["n"] == 1 and out[2]["sqrt_pooled"] is None
+
+
+def test_lexical_vectors_read_whole_texts(spark):
+    from tabsmith.operators import embedding
+
+    head = "a" * 600
+    df = spark.createDataFrame([(1, head), (2, head + "xyz")], "k long, t string")
+    v = {r["k"]: r["embedding"] for r in embedding.hashed_ngram_vectors(df, "k", "t").collect()}
+    assert v[1] != v[2]  # the texts differ only after the first 512 tokens
