@@ -38,6 +38,6 @@ LIBRARY_SQL: dict[str, str] = {
         ["rule_catalogue_load", "join_rules_inner", "join_rules_left", "prepare_text", "pool_embeddings",
          "l2_normalize", "cosine_similarity", "similarity_join", "best_rule_match", "rule_prediction",
          "rule_prediction_stream", "micro_f1", "abstention_f1", "stratified_split", "shuffle_rows", "rule_matching",
-         "negative_sample", "training_pairs", "smooth_labels"],
+         "negative_sample", "training_pairs", "smooth_labels", "threshold_sweep"],
     ),
 }

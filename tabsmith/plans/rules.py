@@ -148,6 +148,26 @@ def abstention_f1_job(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.abstention_f1(labelled_predictions(spark, folder), "predicted", "rule_id")
 
 
+# Acceptance thresholds swept when choosing the similarity floor: 0.50 to 0.95 by 0.05.
+SWEEP_THRESHOLDS = [round(0.50 + 0.05 * i, 2) for i in range(10)]
+
+
+def threshold_sweep_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall and F1 of the matcher on labelled texts at each acceptance threshold.
+
+    The best rule of each labelled text is found once; the sweep then shows how
+    raising the similarity floor trades answered texts for precision, which is
+    how the 0.80 floor is chosen.
+    """
+    utt = _t(spark, folder, "utterances").where(F.col("rule_id").isNotNull())
+    vec = _t(spark, folder, "text_vectors").where(F.col("embedding").isNotNull())
+    rows = utt.join(vec, "text_id", "left_semi")
+    rv = _t(spark, folder, "rule_vectors")
+    best = matching.accept_match(matching.best_rule(vec.join(rows.select("text_id"), "text_id", "left_semi"), rv), rv, -1.0, out="__best")
+    scored = rows.join(best.select("text_id", "similarity", "__best"), "text_id", "left")
+    return metrics.threshold_sweep(scored, "__best", "similarity", "rule_id", SWEEP_THRESHOLDS)
+
+
 def labelled_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Utterances whose rule id is in the catalogue (exact text) and that have a vector."""
     utt = _t(spark, folder, "utterances").join(_t(spark, folder, "rules").select("rule_id"), "rule_id", "left_semi")
@@ -400,6 +420,28 @@ FROM c
 """
 
 
+THRESHOLD_SWEEP_SQL = f"""
+WITH rows AS (SELECT u.text_id, u.rule_id FROM utterances u JOIN text_vectors v ON u.text_id = v.text_id
+              WHERE u.rule_id IS NOT NULL AND v.embedding IS NOT NULL),
+best AS (SELECT t.text_id, r.rule_id AS rid, {_cos('t.embedding', 'r.embedding')} AS similarity,
+                row_number() OVER (PARTITION BY t.text_id
+                                   ORDER BY {_cos('t.embedding', 'r.embedding')} DESC NULLS LAST, r.rule_order) AS rk
+         FROM (SELECT * FROM text_vectors WHERE text_id IN (SELECT text_id FROM rows)) t, rule_vectors r),
+preds AS (SELECT rows.*, b.rid, b.similarity FROM rows
+          LEFT JOIN (SELECT * FROM best WHERE rk = 1 AND similarity IS NOT NULL) b ON rows.text_id = b.text_id),
+th AS (SELECT unnest([0.5, 0.55, 0.6, 0.65, 0.7, 0.75, 0.8, 0.85, 0.9, 0.95]::DOUBLE[]) AS threshold),
+c AS (SELECT threshold,
+             count(*) FILTER (WHERE similarity >= threshold AND rid = rule_id) AS correct,
+             count(*) FILTER (WHERE similarity >= threshold) AS answered, count(*) AS rows
+      FROM th, preds GROUP BY threshold)
+SELECT threshold, correct, answered, rows,
+       CASE WHEN correct > 0 AND answered > 0 THEN correct / answered ELSE 0.0 END AS precision,
+       CASE WHEN correct > 0 AND rows > 0 THEN correct / rows ELSE 0.0 END AS recall,
+       CASE WHEN correct > 0 AND answered + rows > 0 THEN 2 * correct / (answered + rows) ELSE 0.0 END AS f1
+FROM c
+"""
+
+
 def _stratified_sql(source: str, fraction: float = 0.1, seed: int = PAIR_SEED) -> str:
     """``source`` (text_id, rule_id, ...) with a 'train'/'test' ``split`` as in operators.splits."""
     return f"""(WITH lab AS (SELECT * FROM {source} WHERE rule_id IS NOT NULL),

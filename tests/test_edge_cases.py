@@ -233,3 +233,14 @@ def test_lexical_vectors_read_whole_texts(spark):
     df = spark.createDataFrame([(1, head), (2, head + "xyz")], "k long, t string")
     v = {r["k"]: r["embedding"] for r in embedding.hashed_ngram_vectors(df, "k", "t").collect()}
     assert v[1] != v[2]  # the texts differ only after the first 512 tokens
+
+
+def test_threshold_sweep_counts(spark):
+    df = spark.createDataFrame(
+        [("a", 0.9, "a"), ("b", 0.7, "a"), (None, None, "c"), ("c", 0.8, "c")], "best string, sim double, truth string"
+    )
+    out = {r["threshold"]: r for r in metrics.threshold_sweep(df, "best", "sim", "truth", [0.5, 0.8, 0.95]).collect()}
+    assert (out[0.5]["answered"], out[0.5]["correct"], out[0.5]["rows"]) == (3, 2, 4)
+    assert approx([out[0.5]["precision"], out[0.5]["recall"], out[0.5]["f1"]], [2 / 3, 0.5, 4 / 7])
+    assert (out[0.8]["answered"], out[0.8]["correct"]) == (2, 2) and out[0.8]["precision"] == 1.0
+    assert (out[0.95]["answered"], out[0.95]["f1"]) == (0, 0.0)
