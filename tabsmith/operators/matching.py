@@ -22,9 +22,11 @@ Two physical strategies, chosen by the catalogue's checked size:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -249,6 +251,33 @@ def _block_pairs(src, rules, key, vector, rule_vector, n_rules, text_block, rule
 # --- public operators --------------------------------------------------------------------------
 
 
+@dataclass
+class RuleIndex:
+    """A rule catalogue prepared for matching: its checked size and, when the
+    matrix fits the broadcast budget, the broadcast (orders, matrix, norms).
+
+    Preparing once lets a long-running caller (the streaming matcher) reuse one
+    broadcast for every micro-batch instead of shipping the catalogue again.
+    """
+
+    rules: DataFrame
+    vector: str
+    n_rules: int
+    shipped: Broadcast | None
+
+    def release(self) -> None:
+        """Drop the broadcast copies on the executors (a no-op for the block join)."""
+        if self.shipped is not None:
+            self.shipped.unpersist()
+
+
+def index_rules(rules: DataFrame, vector: str = "embedding", max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> RuleIndex:
+    """Measure the catalogue and broadcast it when its matrix fits ``max_broadcast_bytes``."""
+    n_rules, dim = _catalogue_size(rules, vector)
+    fits = n_rules * max(dim, 1) * 8 <= max_broadcast_bytes
+    return RuleIndex(rules, vector, n_rules, _broadcast_rules(rules, vector) if fits else None)
+
+
 def best_rule(
     texts: DataFrame,
     rules: DataFrame,
@@ -258,19 +287,21 @@ def best_rule(
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     text_block: int = TEXT_BLOCK,
     rule_block: int = RULE_BLOCK,
+    index: RuleIndex | None = None,
 ) -> DataFrame:
     """Per text row: ``best_order`` (rule_order of the highest cosine, lowest order on
     ties) and ``similarity``.  NULL or zero vectors give NULLs.  Every row is kept.
 
     ``rules`` needs ``rule_order`` and ``rule_vector``.  The rule matrix is
     broadcast when it fits ``max_broadcast_bytes``; otherwise the block join runs.
+    A prepared ``index`` (from :func:`index_rules`) replaces ``rules``.
     """
     src = texts.select(key, vector)
     schema = f"{key} bigint, best_order bigint, similarity double"
-    n_rules, dim = _catalogue_size(rules, rule_vector)
-    if n_rules * max(dim, 1) * 8 <= max_broadcast_bytes:
-        return src.mapInPandas(_broadcast_best_kernel(key, vector, _broadcast_rules(rules, rule_vector)), schema)
-    return _block_best(src, rules, key, vector, rule_vector, n_rules, text_block, rule_block)
+    idx = index or index_rules(rules, rule_vector, max_broadcast_bytes)
+    if idx.shipped is not None:
+        return src.mapInPandas(_broadcast_best_kernel(key, vector, idx.shipped), schema)
+    return _block_best(src, idx.rules, key, vector, idx.vector, idx.n_rules, text_block, rule_block)
 
 
 def similarity_pairs(
@@ -319,13 +350,14 @@ def match_texts(
     rule_vectors: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
     key: str = "text_id",
+    index: RuleIndex | None = None,
 ) -> DataFrame:
     """Every text with ``similarity`` and its accepted ``rule_id`` (NULL when rejected).
 
     Texts without a vector row keep NULLs; texts are never dropped.
     """
     vec = texts.select(key).join(text_vectors.select(key, "embedding"), key, "left")
-    best = best_rule(vec, rule_vectors, key=key)
+    best = best_rule(vec, rule_vectors, key=key, index=index)
     accepted = accept_match(best, rule_vectors, threshold).select(key, "similarity", "rule_id")
     base = texts.drop("rule_id", "similarity") if "rule_id" in texts.columns else texts
     return base.join(accepted, key, "left")

@@ -32,14 +32,17 @@ def start_rule_stream(
     """Start the matcher; returns the ``StreamingQuery``.
 
     ``source`` is a folder or glob of Parquet files of new texts.  With
-    ``available_now`` the query processes what is there and stops.
+    ``available_now`` the query processes what is there and stops.  The rule
+    catalogue is measured and (when small enough) broadcast once, and every
+    micro-batch reuses it.
     """
     stream = (
         spark.readStream.schema(SCHEMAS["new_texts"]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     )
+    index = matching.index_rules(rule_vectors)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        matched = matching.match_texts(batch, text_vectors, rule_vectors, threshold)
+        matched = matching.match_texts(batch, text_vectors, rule_vectors, threshold, index=index)
         matched.select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
