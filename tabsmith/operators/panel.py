@@ -45,3 +45,27 @@ def lookup_labels(
     return joined.withColumns(
         {c: F.when(F.col("__hit").isNull(), F.lit(default)).otherwise(F.col(f"__{c}")) for c in columns}
     ).drop("__k", "__hit", *[f"__{c}" for c in columns])
+
+
+def series_coverage(df: DataFrame, key: str, day: str, value: str) -> DataFrame:
+    """Per series: ``rows`` (copies counted), ``days`` present, ``first_day``,
+    ``last_day``, ``span_days`` (calendar days from first to last),
+    ``missing_days`` (days present without any non-NULL ``value``) and
+    ``gap_days`` (calendar days in the span absent from the panel).
+
+    Two grouped aggregates - per (series, day), then per series - each with
+    map-side partial aggregation, so a series holding most rows is combined
+    before the shuffle.  Rows with a NULL day count only towards ``rows``.
+    """
+    per_day = df.groupBy(key, day).agg(F.count(F.lit(1)).alias("__n"), F.max(value).alias("__v"))
+    per_series = per_day.groupBy(key).agg(
+        F.sum("__n").alias("rows"),
+        F.count(day).alias("days"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+        F.count_if(F.col(day).isNotNull() & F.col("__v").isNull()).alias("missing_days"),
+    )
+    span = (F.datediff("last_day", "first_day") + F.lit(1)).cast("bigint")
+    return per_series.withColumn("span_days", span).withColumn("gap_days", F.col("span_days") - F.col("days")).select(
+        key, "rows", "days", "first_day", "last_day", "span_days", "missing_days", "gap_days"
+    )

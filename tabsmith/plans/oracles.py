@@ -31,7 +31,7 @@ LIBRARY_SQL: dict[str, str] = {
         panel,
         ["filter_short_series", "filter_active_series", "lookup_labels", "fill_group_mean", "fill_group_median",
          "fill_group_mode", "fill_zero", "fill_forward", "fill_backward", "calendar_features", "group_scale",
-         "group_unscale", "state_roundtrip", "hotel_panel_prepare", "panel_calendar_features"],
+         "group_unscale", "state_roundtrip", "hotel_panel_prepare", "panel_calendar_features", "panel_coverage"],
     ),
     **_collect(
         rules,

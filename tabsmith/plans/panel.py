@@ -40,6 +40,15 @@ def lookup_labels_job(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.select(KEY, DAY, "first_label_code", "second_label_code")
 
 
+def panel_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hotel: panel rows, days present, history span, days without a price and calendar gaps.
+
+    Read before choosing the minimum history length and the price fill: it
+    shows how long each hotel's series is and how much of it is missing.
+    """
+    return panel.series_coverage(_days(spark, folder), KEY, DAY, "price")
+
+
 def fill_group_mean_job(spark: SparkSession, folder: str) -> DataFrame:
     """Missing prices filled with the hotel's mean price."""
     return impute.fill_group_mean(_days(spark, folder), KEY, "price", "price_filled").select(KEY, DAY, "price", "price_filled")
@@ -195,6 +204,16 @@ def panel_calendar_features_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- reference SQL (DuckDB dialect) ---------------------------------------------------------
 
+PANEL_COVERAGE_SQL = """
+WITH d AS (SELECT hotel_id, bizday, count(*) AS n, max(price) AS p FROM hotel_days GROUP BY 1, 2),
+s AS (SELECT hotel_id, sum(n) AS rows, count(bizday) AS days, min(bizday) AS first_day, max(bizday) AS last_day,
+             count(*) FILTER (WHERE bizday IS NOT NULL AND p IS NULL) AS missing_days
+      FROM d GROUP BY 1)
+SELECT hotel_id, rows, days, first_day, last_day, CAST(last_day - first_day AS BIGINT) + 1 AS span_days, missing_days,
+       CAST(last_day - first_day AS BIGINT) + 1 - days AS gap_days
+FROM s
+"""
+
 FILTER_SHORT_SERIES_SQL = """
 SELECT * FROM hotel_days WHERE hotel_id IN (SELECT hotel_id FROM hotel_days GROUP BY 1 HAVING count(*) >= 27)
 """

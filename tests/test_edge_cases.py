@@ -244,3 +244,23 @@ def test_threshold_sweep_counts(spark):
     assert approx([out[0.5]["precision"], out[0.5]["recall"], out[0.5]["f1"]], [2 / 3, 0.5, 4 / 7])
     assert (out[0.8]["answered"], out[0.8]["correct"]) == (2, 2) and out[0.8]["precision"] == 1.0
     assert (out[0.95]["answered"], out[0.95]["f1"]) == (0, 0.0)
+
+
+def test_series_coverage_counts_copies_gaps_and_missing_days(spark):
+    d = dt.date
+    df = spark.createDataFrame(
+        [
+            (1, d(2024, 1, 1), 10.0),
+            (1, d(2024, 1, 1), 10.0),
+            (1, d(2024, 1, 2), None),
+            (1, d(2024, 1, 5), 12.0),
+            (1, None, 3.0),
+            (2, d(2024, 2, 1), None),
+        ],
+        "hotel_id long, bizday date, price double",
+    )
+    out = {r["hotel_id"]: r for r in panel.series_coverage(df, "hotel_id", "bizday", "price").collect()}
+    one = out[1]
+    assert (one["rows"], one["days"], one["span_days"], one["missing_days"], one["gap_days"]) == (5, 3, 5, 1, 2)
+    assert (one["first_day"], one["last_day"]) == (d(2024, 1, 1), d(2024, 1, 5))
+    assert (out[2]["days"], out[2]["span_days"], out[2]["missing_days"], out[2]["gap_days"]) == (1, 1, 1, 0)
