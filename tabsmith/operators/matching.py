@@ -313,18 +313,20 @@ def similarity_pairs(
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     text_block: int = TEXT_BLOCK,
     rule_block: int = RULE_BLOCK,
+    index: RuleIndex | None = None,
 ) -> DataFrame:
     """Cosine of every text row (with a non-NULL vector) against every rule.
 
-    ``similarity`` is NULL when either vector is all zero.
+    ``similarity`` is NULL when either vector is all zero.  A prepared
+    ``index`` (from :func:`index_rules`) replaces ``rules``.
     """
     src = texts.select(key, vector)
     schema = f"{key} bigint, rule_order bigint, similarity double"
-    n_rules, dim = _catalogue_size(rules, rule_vector)
-    if n_rules * max(dim, 1) * 8 <= max_broadcast_bytes:
-        pairs = src.mapInPandas(_broadcast_pairs_kernel(key, vector, _broadcast_rules(rules, rule_vector)), schema)
+    idx = index or index_rules(rules, rule_vector, max_broadcast_bytes)
+    if idx.shipped is not None:
+        pairs = src.mapInPandas(_broadcast_pairs_kernel(key, vector, idx.shipped), schema)
     else:
-        pairs = _block_pairs(src, rules, key, vector, rule_vector, n_rules, text_block, rule_block)
+        pairs = _block_pairs(src, idx.rules, key, vector, idx.vector, idx.n_rules, text_block, rule_block)
     return pairs.withColumn("similarity", F.when(~F.isnan("similarity"), F.col("similarity")))
 
 
