@@ -125,3 +125,19 @@ def test_strategies_agree_on_table_vectors(spark):
     a = collected_best(matching.best_rule(texts, rules))
     b = collected_best(matching.best_rule(texts, rules, **forced))
     same(b, a)
+
+
+def test_prepared_index_is_reused(spark):
+    texts = spark.createDataFrame(TEXTS, TEXT_SCHEMA)
+    rules = spark.createDataFrame(RULES, RULE_SCHEMA)
+    index = matching.index_rules(rules)
+    assert index.shipped is not None and index.n_rules == len(RULES)
+    want = brute_best(TEXTS, RULES)
+    for _ in range(2):
+        same(collected_best(matching.best_rule(texts, rules, index=index)), want)
+    pairs = matching.similarity_pairs(texts, rules, index=index).count()
+    assert pairs == sum(1 for _, v in TEXTS if v is not None) * len(RULES)
+    index.release()
+    blocked = matching.index_rules(rules, max_broadcast_bytes=0)
+    assert blocked.shipped is None
+    same(collected_best(matching.best_rule(texts, rules, index=blocked, text_block=3, rule_block=2)), want)
