@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 BLOCK = "__block"
 MAIL = f"dest int, {BLOCK} int, data binary"
-REPLY = f"{BLOCK} int, kind int, data binary"
+REPLY = f"{BLOCK} int, kind int, source int, data binary"
 KEYS = np.dtype("<u8")
 _ONE = np.uint64(1)
 _HALF = np.uint64(32)
@@ -55,7 +55,7 @@ def table(rows: list[dict], schema: pa.Schema) -> pa.Table:
 
 
 MAIL_ARROW = pa.schema([("dest", pa.int32()), (BLOCK, pa.int32()), ("data", pa.binary())])
-REPLY_ARROW = pa.schema([(BLOCK, pa.int32()), ("kind", pa.int32()), ("data", pa.binary())])
+REPLY_ARROW = pa.schema([(BLOCK, pa.int32()), ("kind", pa.int32()), ("source", pa.int32()), ("data", pa.binary())])
 
 
 def unpack(column: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -66,40 +66,47 @@ def unpack(column: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.nda
     return np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(p) for p in parts])
 
 
-def own_keys(keys: np.ndarray) -> np.ndarray:
-    """Distinct keys in order; the lowest bit tells that a key came more than once."""
-    found, n = np.unique(keys & ~_ONE, return_counts=True)
+def own_keys(keys: list[np.ndarray]) -> np.ndarray:
+    """Distinct keys of a block in order; the lowest bit tells that a key came more than once."""
+    if not keys:
+        return np.zeros(0, KEYS)
+    found, n = np.unique(np.concatenate(keys) & ~_ONE, return_counts=True)
     return found | (n > 1)
 
 
-def repeated_keys(sent: DataFrame, kind: int) -> DataFrame:
-    """Answer each block with those of its keys that occur more than once over all blocks."""
+def repeated_keys(sent: DataFrame, kind: int, dtype: np.dtype = KEYS) -> DataFrame:
+    """Tell each block which of its keys occur more than once over all blocks.
+
+    The answer has a flag for each key, in the order in which they were sent.
+    """
 
     def sort_bucket(group: pa.Table) -> pa.Table:
-        blocks = group[BLOCK].to_numpy()
-        keys, row = unpack(group["data"], KEYS)
-        order = np.argsort(keys, kind="stable")
-        keys, row = keys[order], row[order]
-        base = keys & ~_ONE
-        same = base[1:] == base[:-1]
-        twice = (keys & _ONE).astype(bool)
-        run = np.cumsum(np.concatenate([[0], ~same]))  # the number of each distinct key
-        hot = (np.bincount(run) > 1) | (np.bincount(run, twice) > 0)
-        keep = hot[run]
-        base, owner = base[keep], blocks[row[keep]]
-        order = np.argsort(owner, kind="stable")
-        base, owner = base[order], owner[order]
-        cuts = np.flatnonzero(owner[1:] != owner[:-1]) + 1
-        rows = [
-            {BLOCK: int(owner[a]), "kind": kind, "data": np.unique(base[a:b]).tobytes()}
-            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(base)])
-            if b > a
-        ]
-        return table(rows, REPLY_ARROW)
+        keys, row = unpack(group["data"], dtype)
+        base, run = np.unique(keys >> 1, return_inverse=True)
+        hot = (np.bincount(run) > 1) | (np.bincount(run, keys & 1) > 0)
+        answers = np.split(hot[run], np.cumsum(np.bincount(row, minlength=group.num_rows))[:-1])
+        dest = group["dest"][0].as_py()
+        blocks = group[BLOCK].to_pylist()
+        return table([reply(b, kind, a, dest) for b, a in zip(blocks, answers)], REPLY_ARROW)
 
     return sent.groupBy("dest").applyInArrow(sort_bucket, REPLY)
 
 
+def reply(block: int, kind: int, data: np.ndarray, source: int = 0) -> dict:
+    return {BLOCK: block, "kind": kind, "source": source, "data": data.tobytes()}
+
+
+def replies_of(group: pa.Table, kind: int, dtype: np.dtype) -> np.ndarray:
+    """Everything of a kind that buckets answered to a block, in the order of the buckets."""
+    rows = sorted((r for r in group.select(["kind", "source", "data"]).to_pylist() if r["kind"] == kind), key=lambda r: r["source"])
+    return np.concatenate([np.frombuffer(r["data"], dtype) for r in rows]) if rows else np.zeros(0, dtype)
+
+
+def recurring(keys: np.ndarray, replies: pa.Table, kind: int) -> np.ndarray:
+    """Those of a block's own keys that occur more than once over all blocks."""
+    return keys[replies_of(replies, kind, np.dtype(bool))] & ~_ONE
+
+
 def is_in(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Which keys occur in the sorted array ``known``."""
     if len(known) == 0:

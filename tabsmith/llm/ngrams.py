@@ -101,7 +101,7 @@ def _sum_counts(buckets: int):
         for block, n, end in zip(blocks, sizes, ends):
             answers[block] = sums[which[end - n : end]].astype("<u8").tobytes()
         dest = group["dest"][0].as_py()
-        return table([{BLOCK: b, "kind": dest, "data": totals + a} for b, a in answers.items()], REPLY_ARROW)
+        return table([{BLOCK: b, "kind": 0, "source": dest, "data": totals + a} for b, a in answers.items()], REPLY_ARROW)
 
     return add
 
@@ -129,7 +129,7 @@ def score_documents(docs: DataFrame, train: Column, pair_weight: float = 0.3) ->
         if group.num_rows == 0:
             return out_schema.empty_table()
         own = Pairs(group["text"].to_pylist(), group[_TRAIN].to_pylist())
-        answers = [d for _, d in sorted(zip(replies["kind"].to_pylist(), replies["data"].to_pylist()))]
+        answers = [d for _, d in sorted(zip(replies["source"].to_pylist(), replies["data"].to_pylist()))]
         total, kinds = np.sum([np.frombuffer(d, "<u8", 2) for d in answers], axis=0).astype(float)
         word_counts, pair_counts = own.place(np.concatenate([np.frombuffer(d, "<u8", offset=16) for d in answers]))
         # Weights of the automaton: from the root, along known pairs, and to the root.

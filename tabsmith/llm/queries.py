@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .fingerprints import fingerprint_documents
 from .language import document_languages
+from .licenses import find_licenses
+from .mixing import mix_sources
 from .ngrams import held_out_scores
 from .packing import pack_documents
 from .repeats import kept_digest
 from .simhash import near_duplicate_groups
 from .tokens import count_tokens, tokenizer_file
+from .vectors import link_vectors
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -23,6 +27,21 @@ def repeated_text_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return kept_digest(_documents(spark, sf_dir))
 
 
+def source_mixture_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Copies of every document in a mixture with weighted sources."""
+    return mix_sources(_documents(spark, sf_dir))
+
+
+def license_notices_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return find_licenses(_documents(spark, sf_dir))
+
+
+def linked_vectors_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings that are nearly equal within their label."""
+    return link_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
 def sequence_packing_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place of every document in training sequences of 4096 tokens."""
     return pack_documents(_documents(spark, sf_dir), tokenizer_file(TOKENIZER))
@@ -38,6 +57,11 @@ def simhash_groups_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, sf_dir))
 
 
+def fingerprints_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version."""
+    return fingerprint_documents(_documents(spark, sf_dir))
+
+
 def text_scores_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log-probability of every document under a word-pair model of the corpus."""
     return held_out_scores(_documents(spark, sf_dir))

@@ -23,11 +23,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
 from .blocks import (
     BLOCK,
-    KEYS,
     MAIL,
     MAIL_ARROW,
     REPLY,
@@ -38,7 +37,10 @@ from .blocks import (
     mail,
     mix,
     own_keys,
+    recurring,
     repeated_keys,
+    replies_of,
+    reply,
     table,
     unpack,
 )
@@ -52,6 +54,7 @@ COVERS = {
     91: (0, 1, 3, 9, 27, 49, 56, 61, 77, 81),
 }
 PIECE = 1 << 20
+SHORT = np.dtype("<u4")
 SAMPLES, SETTLED, SUFFIXES = 1, 2, 3
 DUPLICATE, OPEN = 1, 2
 AREA = np.dtype([("sample", "<u8"), ("area", "<u8"), ("start", "<u4"), ("size", "<u2"), ("state", "u1")])
@@ -128,14 +131,14 @@ def pieces(docs: pa.Table, id_column: str, text_column: str) -> Iterator[Piece]:
         yield Piece(rows, [texts[r] for r in rows], at)
 
 
-def _areas(piece: Piece, recurring: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _areas(piece: Piece, known: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Surroundings of chosen positions whose string recurs: those to compare, and those settled here.
 
     Of equal surroundings in this piece one goes on for comparison; all of them are repeats.
     """
     modulus, _ = cover_of(length)
     places, prints, doc = piece.samples(length)
-    hot = is_in(prints, recurring)
+    hot = is_in(prints, known)
     places, prints, doc = places[hot], prints[hot], doc[hot]
     start = np.maximum(piece.starts[doc], places - modulus + 1)
     end = np.minimum(piece.ends[doc], places + length)
@@ -181,7 +184,7 @@ def _settle_areas(sent: DataFrame, buckets: int) -> DataFrame:
         cuts = np.flatnonzero(owner[1:] != owner[:-1]) + 1
         slim = found[["start", "size", "state"]].astype(PLACE)
         rows = [
-            {BLOCK: int(owner[a]), "kind": SETTLED, "data": slim[a:b].tobytes()}
+            reply(int(owner[a]), SETTLED, slim[a:b])
             for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(slim)])
             if b > a
         ]
@@ -193,11 +196,6 @@ def _settle_areas(sent: DataFrame, buckets: int) -> DataFrame:
 PLACE = np.dtype([("start", "<u4"), ("size", "<u2"), ("state", "u1")])
 
 
-def _replies(group: pa.Table, kind: int, dtype: np.dtype) -> np.ndarray:
-    parts = [np.frombuffer(d, dtype) for k, d in zip(group["kind"].to_pylist(), group["data"].to_pylist()) if k == kind]
-    return np.concatenate(parts) if parts else np.zeros(0, dtype)
-
-
 def _marked(piece: Piece, places: np.ndarray, state: int, less: int) -> np.ndarray:
     """Positions of the piece inside places with this state, each place cut short by ``less``."""
     n = len(piece.bytes)
@@ -216,35 +214,41 @@ def _open_suffixes(piece: Piece, places: np.ndarray, length: int) -> tuple[np.nd
     return starts, piece.spans(starts, starts + length)
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 200, id_column: str = "doc_id", text_column: str = "text", as_text: bool = False
+) -> DataFrame:
     """Drop each byte covered by a ``length``-byte string that also starts anywhere else.
 
     Works on the UTF-8 bytes of whole texts; strings never cross documents and are
     judged on the input, not on what is left.  All copies go, the first one too.
     Returns the input columns with ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
-    removed runs) and ``kept`` (the remaining bytes); input columns of these names are
-    replaced.  A NULL text counts as empty; an empty table gives an empty result.
+    removed runs) and ``kept``, the remaining bytes, or with ``as_text`` the whole
+    characters among them; input columns of these names are replaced.  A NULL text counts as empty; an empty table gives an empty result.
     Rows that are equal in every column are documents of their own.
     """
-    added = {"n_bytes": LongType(), "n_removed": LongType(), "n_spans": LongType(), "kept": BinaryType()}
+    added = {"n_bytes": LongType(), "n_removed": LongType(), "n_spans": LongType(), "kept": StringType() if as_text else BinaryType()}
     docs = docs.drop(*added)
     buckets = bucket_count(docs)
     blocks = in_blocks(docs, id_column, buckets).groupBy(BLOCK)
 
+    def sample_keys(group: pa.Table) -> np.ndarray:
+        return own_keys([piece.samples(length)[1] for piece in pieces(group, id_column, text_column)])
+
+    def suffix_keys(group: pa.Table, places: np.ndarray) -> np.ndarray:
+        return own_keys([_open_suffixes(p, places, length)[1] for p in pieces(group, id_column, text_column)])
+
     def send_samples(group: pa.Table) -> pa.Table:
-        block, rows = group[BLOCK][0].as_py(), []
-        for piece in pieces(group, id_column, text_column):
-            keys = own_keys(piece.samples(length)[1])
-            rows += mail(block, keys, keys, buckets)
-        return table(rows, MAIL_ARROW)
+        keys = sample_keys(group)
+        # Half of each key will do beside its bucket: a chance match only means one more area to compare.
+        return table([*mail(group[BLOCK][0].as_py(), keys, keys.astype(SHORT), buckets)], MAIL_ARROW)
 
     def send_areas(group: pa.Table, replies: pa.Table) -> pa.Table:
         if group.num_rows == 0 or replies.num_rows == 0:
             return table([], MAIL_ARROW)
         block, rows = group[BLOCK][0].as_py(), []
-        recurring = np.unique(_replies(replies, SAMPLES, KEYS))
+        known = recurring(sample_keys(group), replies, SAMPLES)
         for piece in pieces(group, id_column, text_column):
-            compare, settled = _areas(piece, recurring, length)
+            compare, settled = _areas(piece, known, length)
             rows += mail(block, compare["sample"], compare, buckets)
             if len(settled):
                 rows.append({"dest": buckets + block, BLOCK: block, "data": settled.tobytes()})
@@ -253,12 +257,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id"
     def send_suffixes(group: pa.Table, replies: pa.Table) -> pa.Table:
         if group.num_rows == 0 or replies.num_rows == 0:
             return table([], MAIL_ARROW)
-        block, rows = group[BLOCK][0].as_py(), []
-        places = _replies(replies, SETTLED, PLACE)
-        for piece in pieces(group, id_column, text_column):
-            keys = own_keys(_open_suffixes(piece, places, length)[1])
-            rows += mail(block, keys, keys, buckets)
-        return table(rows, MAIL_ARROW)
+        keys = suffix_keys(group, replies_of(replies, SETTLED, PLACE))
+        return table([*mail(group[BLOCK][0].as_py(), keys, keys, buckets)], MAIL_ARROW)
 
     fields = StructType([*docs.schema.fields])
     for name, kind in added.items():
@@ -267,12 +267,12 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id"
     def cut(group: pa.Table, replies: pa.Table) -> pa.Table:
         n = group.num_rows
         removed, spans, kept, sizes = [0] * n, [0] * n, [b""] * n, [0] * n
-        places = _replies(replies, SETTLED, PLACE)
-        recurring = np.unique(_replies(replies, SUFFIXES, KEYS))
+        places = replies_of(replies, SETTLED, PLACE)
+        known = recurring(suffix_keys(group, places), replies, SUFFIXES) if n else None
         for piece in pieces(group, id_column, text_column) if n else ():
             gone = _marked(piece, places, DUPLICATE, 0)
             starts, keys = _open_suffixes(piece, places, length)
-            starts = starts[is_in(keys, recurring)]
+            starts = starts[is_in(keys, known)]
             gone |= _cover(starts, starts + length, len(gone))
             for row, a, b in zip(piece.rows, piece.starts.tolist(), piece.ends.tolist()):
                 own = gone[a:b]
@@ -282,12 +282,14 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id"
                     kept[row] = piece.bytes[a:b][~own].tobytes()
                 else:
                     kept[row] = piece.bytes[a:b].tobytes()
+        if as_text:
+            kept = [k.decode("utf-8", "ignore") for k in kept]
         out = group.drop_columns([BLOCK])
         for name, values, kind in (
             ("n_bytes", sizes, pa.int64()),
             ("n_removed", removed, pa.int64()),
             ("n_spans", spans, pa.int64()),
-            ("kept", kept, pa.binary()),
+            ("kept", kept, pa.string() if as_text else pa.binary()),
         ):
             out = out.append_column(name, pa.array(values, kind))
         return out
@@ -295,7 +297,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id"
     def with_replies(replies: DataFrame):
         return blocks.cogroup(replies.groupBy(BLOCK))
 
-    samples = repeated_keys(blocks.applyInArrow(send_samples, MAIL), SAMPLES)
+    samples = repeated_keys(blocks.applyInArrow(send_samples, MAIL), SAMPLES, SHORT)
     settled = _settle_areas(with_replies(samples).applyInArrow(send_areas, MAIL), buckets)
     suffixes = repeated_keys(with_replies(settled).applyInArrow(send_suffixes, MAIL), SUFFIXES)
     return with_replies(settled.unionByName(suffixes)).applyInArrow(cut, fields)
