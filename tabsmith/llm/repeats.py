@@ -145,6 +145,8 @@ def _areas(piece: Piece, known: np.ndarray, length: int) -> tuple[np.ndarray, np
     wide = end - start >= length
     start, end, prints = start[wide], end[wide], prints[wide]
     found = np.zeros(len(start), AREA)
+    if not len(found):
+        return found, found
     found["sample"], found["area"] = prints, piece.spans(start, end)
     found["start"], found["size"] = start + piece.at, end - start
     found = found[np.lexsort((found["start"], found["area"], found["sample"]))]
