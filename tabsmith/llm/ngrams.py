@@ -28,6 +28,16 @@ _ONE = np.uint64(1)
 _TRAIN = "__train"
 
 
+def _planes(counts: np.ndarray) -> bytes:
+    """Numbers with all their lowest bytes first, so that small ones compress well."""
+    return counts.view(np.uint8).reshape(-1, counts.itemsize).T.tobytes()
+
+
+def _from_planes(data: bytes, dtype: str, start: int) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8, offset=start).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
 class Pairs:
     """The words and word pairs of a block of documents, numbered within the block."""
 
@@ -76,7 +86,7 @@ def _send_counts(buckets: int):
         dest = ((own.keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
         cuts = [0, *(np.flatnonzero(dest[1:] != dest[:-1]) + 1).tolist(), len(dest)]
         rows = [
-            {"dest": int(dest[a]), BLOCK: block, "data": own.keys[a:b].tobytes() + own.counts[a:b].tobytes()}
+            {"dest": int(dest[a]), BLOCK: block, "data": own.keys[a:b].tobytes() + _planes(own.counts[a:b])}
             for a, b in zip(cuts, cuts[1:])
         ]
         return table(rows, MAIL_ARROW)
@@ -91,7 +101,7 @@ def _sum_counts(buckets: int):
         blocks, data = group[BLOCK].to_pylist(), group["data"].to_pylist()
         sizes = [len(d) // 12 for d in data]
         keys = np.concatenate([np.frombuffer(d, "<u8", n) for d, n in zip(data, sizes)])
-        counts = np.concatenate([np.frombuffer(d, "<u4", n, 8 * n) for d, n in zip(data, sizes)])
+        counts = np.concatenate([_from_planes(d, "<u4", 8 * n) for d, n in zip(data, sizes)])
         found, which = np.unique(keys, return_inverse=True)
         sums = np.bincount(which, counts)
         single = (found & _ONE).astype(bool)
@@ -99,7 +109,7 @@ def _sum_counts(buckets: int):
         answers = dict.fromkeys(range(buckets), b"")
         ends = np.cumsum(sizes).tolist()
         for block, n, end in zip(blocks, sizes, ends):
-            answers[block] = sums[which[end - n : end]].astype("<u8").tobytes()
+            answers[block] = _planes(sums[which[end - n : end]].astype("<u8"))
         dest = group["dest"][0].as_py()
         return table([{BLOCK: b, "kind": 0, "source": dest, "data": totals + a} for b, a in answers.items()], REPLY_ARROW)
 
@@ -131,7 +141,7 @@ def score_documents(docs: DataFrame, train: Column, pair_weight: float = 0.3) ->
         own = Pairs(group["text"].to_pylist(), group[_TRAIN].to_pylist())
         answers = [d for _, d in sorted(zip(replies["source"].to_pylist(), replies["data"].to_pylist()))]
         total, kinds = np.sum([np.frombuffer(d, "<u8", 2) for d in answers], axis=0).astype(float)
-        word_counts, pair_counts = own.place(np.concatenate([np.frombuffer(d, "<u8", offset=16) for d in answers]))
+        word_counts, pair_counts = own.place(np.concatenate([_from_planes(d, "<u8", 16) for d in answers]))
         # Weights of the automaton: from the root, along known pairs, and to the root.
         root = (word_counts + 0.1) / (total + 0.1 * (kinds + 1))
         back = np.where(word_counts > 0, 1 - pair_weight, 1.0)

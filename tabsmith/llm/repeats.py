@@ -169,7 +169,8 @@ def _settle_areas(sent: DataFrame, buckets: int) -> DataFrame:
         blocks = group[BLOCK].to_numpy()
         found, row = unpack(group["data"], AREA)
         if group["dest"][0].as_py() < buckets:
-            order = np.lexsort((found["area"], found["sample"]))
+            # In a fixed order, as the areas left open are asked for twice.
+            order = np.lexsort((found["start"], blocks[row], found["area"], found["sample"]))
             found, row = found[order], row[order]
             new_sample = np.concatenate([[True], found["sample"][1:] != found["sample"][:-1]])
             new_area = new_sample | np.concatenate([[True], found["area"][1:] != found["area"][:-1]])
