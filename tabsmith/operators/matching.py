@@ -40,6 +40,10 @@ MAX_BROADCAST_BYTES = 256 << 20
 TEXT_BLOCK = 8_192
 RULE_BLOCK = 8_192
 
+# Matrix products of equal rules differ in their last bits with the matrix shape.
+# Rules this close to the best are compared again by a sum in fixed order.
+NEARLY_BEST = 1e-9
+
 # Texts multiplied by a rule matrix at a time, bounding the cosine matrix.
 CHUNK = 1_024
 
@@ -81,8 +85,8 @@ def _cosines(t: np.ndarray, t_norm: np.ndarray, r: np.ndarray, r_norm: np.ndarra
 def _best_of(tmat, tnorm, orders, rmat, rnorm) -> tuple[np.ndarray, np.ndarray]:
     """Best rule order and cosine per text row (NaN when no rule has a defined cosine).
 
-    Rules must be sorted by order: argmax takes the first maximum, so ties go
-    to the lowest order.
+    Rules must be sorted by order; ties go to the lowest one.  The winner and its
+    cosine do not depend on how texts and rules are batched.
     """
     n = len(tmat)
     best_order = np.full(n, np.nan)
@@ -95,10 +99,19 @@ def _best_of(tmat, tnorm, orders, rmat, rnorm) -> tuple[np.ndarray, np.ndarray]:
         valid = ~np.isnan(sims)
         has = valid.any(axis=1)
         filled = np.where(valid, sims, -np.inf)
-        idx = filled.argmax(axis=1)
-        rows = np.arange(len(idx))
-        best_sim[part] = np.where(has, filled[rows, idx], np.nan)
-        best_order[part] = np.where(has, orders[idx], np.nan)
+        text, rule = np.nonzero(valid & (filled >= filled.max(axis=1, keepdims=True) - NEARLY_BEST))
+        exact = np.concatenate(
+            [
+                (tmat[part][text[i : i + CHUNK]] * rmat[rule[i : i + CHUNK]]).sum(axis=1)
+                / (tnorm[part][text[i : i + CHUNK]] * rnorm[rule[i : i + CHUNK]])
+                for i in range(0, len(text), CHUNK)
+            ]
+            or [np.zeros(0)]
+        )
+        ranked = np.lexsort((rule, -exact, text))
+        first = ranked[np.unique(text[ranked], return_index=True)[1]]
+        best_sim[part][has] = exact[first]
+        best_order[part][has] = orders[rule[first]]
     return best_order, best_sim
 
 

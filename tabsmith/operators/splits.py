@@ -7,8 +7,8 @@ Everything that needs exact ranks goes through :func:`sequence_ids`, which
 never funnels rows through one task: rows are range-partitioned on the order
 key, each partition is sorted and numbered locally, and a per-partition count
 table (one row per partition, so its size is bounded by the partition count)
-supplies the offsets.  The range exchange appears twice in the plan and is
-computed once (exchange reuse).
+supplies the offsets.  Range limits come from samples and differ from run to run, so
+the ranged rows are written once, and both counts and rows are read from that copy.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import hash_bucket, seeded_hash
+from ..session import cut_lineage
 
 
 def _num_partitions(df: DataFrame, partitions: int | None) -> int:
@@ -48,6 +49,7 @@ def sequence_ids(
     tagged = ranged.withColumn("__pid", F.spark_partition_id()).withColumn(
         "__local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     )
+    tagged = cut_lineage(tagged)
     counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: a window over it is bounded by the partition count.
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -25,7 +25,7 @@ from .common import materialize, report, run_dir
 from .listings import apply_listing_statistics, derived_features, fitted_listing_statistics
 
 SPLIT_SEED = 29
-CATEGORIES = ["host_id", "neighbourhood_group", "room_type", "region_1_id", "region_2_id", "last_review_isnull", "neighbourhood"]
+CATEGORIES = ["host_id", "neighbourhood_group", "neighbourhood", "room_type", "region_1_id", "region_2_id", "last_review_year"]
 CONTINUOUS = [
     "days", "months", "reviews_per_month", "calculated_host_listings_count", "availability",
     "availability_month", "availability_week", "minimum_nights", "number_of_reviews", "reviews_per_month_count",
@@ -37,13 +37,17 @@ TARGET_MEANS = [
 NUMERIC = CONTINUOUS + TARGET_MEANS
 
 
-def network_inputs(listings: DataFrame, scoring: DataFrame, out: str) -> tuple[DataFrame, dict[str, int]]:
+def network_inputs(
+    listings: DataFrame, scoring: DataFrame, out: str, scale_means: bool = False
+) -> tuple[DataFrame, dict[str, int]]:
     """Coded and standardised inputs for every listing and scoring row.
 
     Returns the rows (with ``part``, ``<category>_code`` columns, standardised
     numeric columns and ``label``) and the vocabulary size per category.
-    A missing numeric input takes the training mean before standardising.
+    A missing review rate counts as 0, also in its product.  Target means stay on the
+    label's scale unless ``scale_means``; for unseen values they are the mean training label.
     """
+    listings, scoring = (df.fillna(0.0, ["reviews_per_month"]) for df in (listings, scoring))
     split = splits.holdout_split(listings, "id", 0.8, SPLIT_SEED, out="part")
     rows = derived_features(split).unionByName(
         derived_features(scoring.withColumn("target", F.lit(None).cast("double"))).withColumn("part", F.lit("score"))
@@ -51,7 +55,6 @@ def network_inputs(listings: DataFrame, scoring: DataFrame, out: str) -> tuple[D
     train = rows.where(F.col("part") == "train")
     state = fitted_listing_statistics(train, f"{out}/category_statistics")
     rows = apply_listing_statistics(rows, state)
-    rows = rows.withColumn("last_review_isnull", F.col("last_review_isnull").cast("string"))
     # Written once: the vocabulary, mean and scaler fits and the final coding all read it.
     rows = materialize(rows, f"{out}/rows")
     train = rows.where(F.col("part") == "train")
@@ -62,10 +65,11 @@ def network_inputs(listings: DataFrame, scoring: DataFrame, out: str) -> tuple[D
     sizes = {c: int(sizes.get(c, 0)) for c in CATEGORIES}
     coded = encoding.apply_vocabularies(rows, vocab, CATEGORIES, sizes)
 
-    means = train.agg(*[F.avg(c).alias(c) for c in NUMERIC]).first().asDict()
-    coded = coded.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(means[c])) for c in NUMERIC})
-    save_state(scaling.fit_scaler(coded.where(F.col("part") == "train"), NUMERIC, "standard"), f"{out}/scaler")
-    scaled = scaling.scale(coded, load_state(rows.sparkSession, f"{out}/scaler"), NUMERIC)
+    mean_label = train.agg(F.avg("label")).first()[0]
+    coded = coded.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(mean_label)) for c in TARGET_MEANS})
+    to_scale = NUMERIC if scale_means else CONTINUOUS
+    save_state(scaling.fit_scaler(coded.where(F.col("part") == "train"), to_scale, "standard"), f"{out}/scaler")
+    scaled = scaling.scale(coded, load_state(rows.sparkSession, f"{out}/scaler"), to_scale)
     return scaled, sizes
 
 
@@ -94,7 +98,7 @@ def neural_features_job(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_price_model(listings: DataFrame, scoring: DataFrame, out: str) -> DataFrame:
     """A factorisation-machine regressor: one learned vector per category value plus
     linear terms, over one-hot codes and the standardised numeric inputs."""
-    inputs, sizes = network_inputs(listings, scoring, out)
+    inputs, sizes = network_inputs(listings, scoring, out, scale_means=True)
     inputs = materialize(inputs, f"{out}/inputs")
     code_cols = [c + "_code" for c in CATEGORIES]
     onehot = OneHotEncoder(

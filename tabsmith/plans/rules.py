@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import numeric, vectors
+from ..functions.hashing import seeded_hash
 from ..functions.text import text_tokens
 from ..operators import embedding, matching, metrics, pairs, splits
 from ..sources.files import save_model, write_csv
 from ..sources.tables import read_table
+from ..sources.workbook import workbook_rows
 from .common import materialize, report, run_dir
 
 THRESHOLD = matching.DEFAULT_THRESHOLD
@@ -50,6 +52,14 @@ def rule_catalogue_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+def rule_workbook_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule catalogues of all workbooks, with row positions and ids as text."""
+    rows = workbook_rows(_t(spark, folder, "rule_workbooks"), "file_id", "file_name", ["规则id", "规则表达式"])
+    return rows.select(
+        "file_id", F.col("row_number").alias("rule_order"), F.col("规则id").alias("rule_id"), F.col("规则表达式").alias("rule_text")
+    )
+
+
 def join_rules_inner_job(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled texts with their rule expression; unmatched texts dropped."""
     j = matching.join_rules(_t(spark, folder, "utterances"), _t(spark, folder, "rules"), "inner")
@@ -265,19 +275,34 @@ def pair_scorer_training_job(spark: SparkSession, folder: str) -> DataFrame:
     return scored
 
 
-def fit_pair_scorer_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Weights of a learned similarity over frozen vectors (one per dimension)."""
+def scorer_training_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text with its own rule and three others: ``text_id, rule_id, rule_order, label``."""
     utt = _t(spark, folder, "utterances")
     vec = _t(spark, folder, "text_vectors").where(F.col("embedding").isNotNull())
     rv = _t(spark, folder, "rule_vectors")
     texts = utt.join(vec, "text_id").join(rv.select(F.col("rule_id")).distinct(), "rule_id", "left_semi")
     texts = texts.where(vectors.norm("embedding") > 0)
     pos = texts.join(rv.select("rule_id", "rule_order"), "rule_id").select("text_id", "rule_id", "rule_order", F.lit(0.95).alias("label"))
-    draws = pairs.draw_rules(texts, rv.select("rule_order", "rule_id", F.col("rule_id").alias("rule_text")), "text_id", NEGATIVES, PAIR_SEED)
-    neg = draws.join(texts.select("text_id", F.col("rule_id").alias("__own")), "text_id").where(
-        F.col("rule_id") != F.col("__own")
-    ).select("text_id", "rule_id", "rule_order", F.lit(0.02).alias("label"))
-    p = pos.unionByName(neg)
+    # A text's own rule can be among the draws as often as its id occurs: draw that many more.
+    repeats = rv.groupBy("rule_id").count().agg(F.max("count")).first()[0]
+    draws = pairs.draw_rules(
+        texts, rv.select("rule_order", "rule_id", F.col("rule_id").alias("rule_text")), "text_id", NEGATIVES + repeats, PAIR_SEED
+    )
+    turn = Window.partitionBy("text_id").orderBy(seeded_hash(PAIR_SEED, "text_id", F.col("rule_order")))
+    neg = (
+        draws.join(texts.select("text_id", F.col("rule_id").alias("__own")), "text_id")
+        .where(F.col("rule_id") != F.col("__own"))
+        .withColumn("__turn", F.row_number().over(turn))
+        .where(F.col("__turn") <= NEGATIVES)
+        .select("text_id", "rule_id", "rule_order", F.lit(0.02).alias("label"))
+    )
+    return pos.unionByName(neg)
+
+
+def fit_pair_scorer_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights of a learned similarity over frozen vectors (one per dimension)."""
+    texts, rv = _t(spark, folder, "text_vectors"), _t(spark, folder, "rule_vectors")
+    p = scorer_training_pairs(spark, folder)
     withv = p.join(texts.select("text_id", F.col("embedding").alias("__tv")), "text_id").join(
         rv.select("rule_order", F.col("embedding").alias("__rv")), "rule_order"
     )

@@ -19,6 +19,8 @@ _LISTING_COLUMNS = (
 )
 
 SCHEMAS: dict[str, str] = {
+    "listing_files": "file_id bigint, file_name string, content binary",
+    "rule_workbooks": "file_id bigint, file_name string, content binary",
     "listings": _LISTING_COLUMNS + ", target double",
     "scoring_listings": _LISTING_COLUMNS,
     "hotel_days": (
