@@ -25,8 +25,8 @@ _HALF = np.uint64(32)
 
 
 def bucket_count(df: DataFrame) -> int:
-    """Blocks and buckets: two for each shuffle partition, so they grow with the cluster's own setting."""
-    return 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    """Blocks and buckets: one for each shuffle partition, as every block writes to every bucket."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
 def in_blocks(df: DataFrame, key: str, buckets: int) -> DataFrame:

@@ -8,6 +8,7 @@ per reachable sum, finds the combination that fills the rest best.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -24,7 +25,7 @@ SHARE = 1 << 14
 
 
 def _packed_ids(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def cut_pieces(docs: DataFrame, path: str, size: int, end_token: int) -> DataFrame:

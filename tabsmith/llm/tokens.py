@@ -21,6 +21,22 @@ from tokenizers import Tokenizer
 #: Words that a worker's cache holds before its oldest half goes.
 CACHED_WORDS = 600_000
 TAIL = ".,;:!?"
+#: Letters whose lower case and composed form depend on no neighbour.
+LATIN = frozenset(map(chr, range(0x130)))
+
+
+def _byte_letters() -> str:
+    """The character that stands for each byte in the vocabulary: itself if visible, else one from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in visible else next(others)) for b in range(256))
+
+
+BYTE_LETTERS = _byte_letters()
+
+
+def _as_letters(word: str) -> str:
+    return word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -58,13 +74,13 @@ class WordTable(dict):
 
     def _ids(self, word: str) -> list[int]:
         plain = word.rstrip(TAIL)
-        if not (plain.isascii() and plain.isalpha()):
+        if not (plain.isalpha() and LATIN.issuperset(plain)):
             return self._encode(word)
         # Letters and the marks after them are separate words to the tokenizer.
         tail = word[len(plain) :]
         if tail not in self._tails:
             self._tails[tail] = self._encode(tail)
-        return [t.id for t in self._tokenizer.model.tokenize(plain.lower())] + self._tails[tail]
+        return [t.id for t in self._tokenizer.model.tokenize(_as_letters(plain.lower()))] + self._tails[tail]
 
     def __missing__(self, word: str):
         value = self._frequent.get(word)

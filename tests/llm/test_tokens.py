@@ -17,6 +17,7 @@ TEXTS = [
     None, "", " ", "\n", "The cat's hat... isn't!", "a<|endoftext|>b <|startoftext|>", "É́té  ́x é\n̈o",
     "tab\tnew\r\nline sep nbsp\x1cfs", "ΣΑΣ ΟΔΟΣ.", "x1y2 33 ½ 中文字", "word" * 3000, "!?.,;: ..,, end.", "İstanbul ǅ ß",
     "SHOUTED, words; and: more?! 'tis it's 'S", "\U0001f600 emoji️!", "don't. can't, we'll", "hello.world a.b. .net",
+    " ".join(chr(c) + "a" + chr(c) for c in range(0xA0, 0x180)), "ÀÉÎÕÜ, ñandú; œuvre Straße.",
 ]
 
 
