@@ -28,12 +28,22 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This work is subject to the terms of the Mozilla Public License, version 2.0.",
 }
-LINE = re.compile(r"[^\n]*(?:licen[cs]e|copyright|all rights reserved|public domain|warrant(?:y|ies))[^\n]*", re.IGNORECASE)
+MARK = re.compile(r"licen[cs]e|copyright|all rights reserved|public domain|warrant(?:y|ies)", re.IGNORECASE)
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 #: Templates whose words are compared, best saving first.
 CONFIRM = 3
 
 
+def marked_lines(text: str) -> Iterator[tuple[int, str]]:
+    """Start and text of each line that speaks of licences or rights."""
+    mark = MARK.search(text)
+    while mark:
+        start, end = text.rfind("\n", 0, mark.start()) + 1, text.find("\n", mark.end())
+        end = len(text) if end < 0 else end
+        yield start, text[start:end]
+        mark = MARK.search(text, end)
+
+
 class Templates:
     """Known notices with a compressor each."""
 
@@ -82,14 +92,14 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, differe
         for batch in batches:
             rows = []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                for line in LINE.finditer(text or ""):
-                    block = line[0].strip()
+                for start, line in marked_lines(text or ""):
+                    block = line.strip()
                     if block not in seen:
                         if len(seen) >= 100_000:
                             seen.clear()
                         seen[block] = templates.match(block, different)
                     if seen[block]:
-                        rows.append((row, line.start(), block, *seen[block]))
+                        rows.append((row, start, block, *seen[block]))
             if rows:
                 at, *rest = zip(*rows)
                 columns = [pa.array(c, t) for c, t in zip(rest, kinds)]
