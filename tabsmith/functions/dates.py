@@ -21,7 +21,7 @@ def _col(c: str | Column) -> Column:
 
 def strip_space(c: str | Column) -> Column:
     """Remove leading and trailing white space of any kind (not only blanks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def parse_day(c: str | Column) -> Column:

@@ -104,17 +104,20 @@ def fit_fold_statistics(
     """Category statistics of every fold's training part, in one aggregate.
 
     The result has a ``fold`` column: the statistics for fold ``f`` are taken
-    over the rows of all *other* folds.  Each row is expanded to the ``k - 1``
-    folds it trains and partially aggregated before the shuffle, so the sums
-    are exact (a row's own label never reaches its own fold's statistics).
+    over the rows of all *other* folds, so a row's own label never reaches its
+    own fold's statistics.  Rows are aggregated by fold first; only these sums
+    are copied to the ``k - 1`` folds that they train.
     """
+    long = _long_keys(df, keys, measure, [fold]).where(F.col("value").isNotNull())
+    own = long.groupBy(fold, "column_name", "value").agg(
+        F.sum("__m").alias("__sum"), F.count("__m").alias("__measured"), F.count(F.lit(1)).alias("__n")
+    )
     others = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col(fold))
-    expanded = df.select("*", F.explode(others).alias("__fold")).drop(fold).withColumnRenamed("__fold", fold)
-    long = _long_keys(expanded, keys, measure, [fold]).where(F.col("value").isNotNull())
-    return long.groupBy(fold, "column_name", "value").agg(
-        F.sum("__m").alias("measure_sum"),
-        F.avg("__m").alias("measure_mean"),
-        F.count(F.lit(1)).alias("count"),
+    spread = own.withColumn(fold, F.explode(others))
+    return spread.groupBy(fold, "column_name", "value").agg(
+        F.sum("__sum").alias("measure_sum"),
+        F.try_divide(F.sum("__sum"), F.sum("__measured")).alias("measure_mean"),
+        F.sum("__n").alias("count"),
     )
 
 

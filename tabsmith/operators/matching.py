@@ -82,10 +82,11 @@ def _cosines(t: np.ndarray, t_norm: np.ndarray, r: np.ndarray, r_norm: np.ndarra
         return np.where(denom > 0, dots / denom, np.nan)
 
 
-def _best_of(tmat, tnorm, orders, rmat, rnorm) -> tuple[np.ndarray, np.ndarray]:
+def _best_of(tmat, tnorm, orders, rmat, rnorm, tie=0.0) -> tuple[np.ndarray, np.ndarray]:
     """Best rule order and cosine per text row (NaN when no rule has a defined cosine).
 
-    Rules must be sorted by order; ties go to the lowest one.  The winner and its
+    Rules must be sorted by order; cosines at most ``tie`` below the best tie with it,
+    and ties go to the lowest order.  The winner and the best
     cosine do not depend on how texts and rules are batched.
     """
     n = len(tmat)
@@ -99,7 +100,7 @@ def _best_of(tmat, tnorm, orders, rmat, rnorm) -> tuple[np.ndarray, np.ndarray]:
         valid = ~np.isnan(sims)
         has = valid.any(axis=1)
         filled = np.where(valid, sims, -np.inf)
-        text, rule = np.nonzero(valid & (filled >= filled.max(axis=1, keepdims=True) - NEARLY_BEST))
+        text, rule = np.nonzero(valid & (filled >= filled.max(axis=1, keepdims=True) - NEARLY_BEST - tie))
         exact = np.concatenate(
             [
                 (tmat[part][text[i : i + CHUNK]] * rmat[rule[i : i + CHUNK]]).sum(axis=1)
@@ -108,10 +109,11 @@ def _best_of(tmat, tnorm, orders, rmat, rnorm) -> tuple[np.ndarray, np.ndarray]:
             ]
             or [np.zeros(0)]
         )
-        ranked = np.lexsort((rule, -exact, text))
-        first = ranked[np.unique(text[ranked], return_index=True)[1]]
-        best_sim[part][has] = exact[first]
-        best_order[part][has] = orders[rule[first]]
+        top = np.full(len(filled), -np.inf)
+        np.maximum.at(top, text, exact)
+        text, rule = (a[exact >= top[text] - tie] for a in (text, rule))
+        best_sim[part][has] = top[has]
+        best_order[part][has] = orders[rule[np.unique(text, return_index=True)[1]]]
     return best_order, best_sim
 
 
@@ -127,12 +129,12 @@ def _broadcast_rules(rules: DataFrame, vector: str):
     return rules.sparkSession.sparkContext.broadcast((orders, mat, norms))
 
 
-def _broadcast_best_kernel(key: str, vector: str, bc):
+def _broadcast_best_kernel(key: str, vector: str, bc, tie: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         orders, rmat, rnorm = bc.value
         for pdf in batches:
             tmat, tnorm = _matrix(pdf[vector])
-            best_order, best_sim = _best_of(tmat, tnorm, orders, rmat, rnorm)
+            best_order, best_sim = _best_of(tmat, tnorm, orders, rmat, rnorm, tie)
             yield pd.DataFrame({key: pdf[key].to_numpy(), "best_order": _nullable_long(best_order), "similarity": best_sim})
 
     return run
@@ -205,13 +207,13 @@ def _cell_rules(r: pd.DataFrame):
     return r["__order"].to_numpy(dtype=np.int64), mat, norms
 
 
-def _cell_best(t: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
+def _cell_best(t: pd.DataFrame, r: pd.DataFrame, tie: float) -> pd.DataFrame:
     """Best rule of one rule block for each distinct text vector of one text block."""
     if t.empty or r.empty:
         return pd.DataFrame({"__h1": [], "__h2": [], "best_order": [], "similarity": []})
     orders, rmat, rnorm = _cell_rules(r)
     tmat, tnorm = _matrix(t["__tv"])
-    best_order, best_sim = _best_of(tmat, tnorm, orders, rmat, rnorm)
+    best_order, best_sim = _best_of(tmat, tnorm, orders, rmat, rnorm, tie)
     keep = ~np.isnan(best_sim)
     return pd.DataFrame(
         {
@@ -245,13 +247,17 @@ def _cells(t_side: DataFrame, r_side: DataFrame, fn, schema: str) -> DataFrame:
     return t_side.groupBy(*keys).cogroup(r_side.groupBy(*keys)).applyInPandas(fn, schema)
 
 
-def _block_best(src, rules, key, vector, rule_vector, n_rules, text_block, rule_block) -> DataFrame:
+def _block_best(src, rules, key, vector, rule_vector, n_rules, text_block, rule_block, tie) -> DataFrame:
     t_side, r_side = _blocks(src, rules, vector, rule_vector, n_rules, text_block, rule_block)
-    cells = _cells(t_side, r_side, _cell_best, "__h1 bigint, __h2 bigint, best_order bigint, similarity double")
-    pick = F.struct(F.col("similarity"), -F.col("best_order"))
-    best = cells.groupBy("__h1", "__h2").agg(F.max_by(F.struct("best_order", "similarity"), pick).alias("b"))
+    cells = _cells(t_side, r_side, lambda t, r: _cell_best(t, r, tie), "__h1 bigint, __h2 bigint, best_order bigint, similarity double")
+    # One entry for each rule block.
+    best = cells.groupBy("__h1", "__h2").agg(
+        F.max("similarity").alias("similarity"), F.collect_list(F.struct("best_order", "similarity")).alias("__of")
+    )
+    tied = F.filter("__of", lambda b: b["similarity"] >= F.col("similarity") - F.lit(tie))
+    best = best.withColumn("best_order", F.array_min(F.transform(tied, lambda b: b["best_order"]))).drop("__of")
     joined = _with_vector_id(src, vector).join(best, ["__h1", "__h2"], "left")
-    return joined.select(key, "b.best_order", "b.similarity")
+    return joined.select(key, "best_order", "similarity")
 
 
 def _block_pairs(src, rules, key, vector, rule_vector, n_rules, text_block, rule_block) -> DataFrame:
@@ -301,9 +307,10 @@ def best_rule(
     text_block: int = TEXT_BLOCK,
     rule_block: int = RULE_BLOCK,
     index: RuleIndex | None = None,
+    tie: float = 0.0,
 ) -> DataFrame:
     """Per text row: ``best_order`` (rule_order of the highest cosine, lowest order on
-    ties) and ``similarity``.  NULL or zero vectors give NULLs.  Every row is kept.
+    ties, which cosines at most ``tie`` apart count as) and ``similarity``.  NULL or zero vectors give NULLs.  Every row is kept.
 
     ``rules`` needs ``rule_order`` and ``rule_vector``.  The rule matrix is
     broadcast when it fits ``max_broadcast_bytes``; otherwise the block join runs.
@@ -313,8 +320,8 @@ def best_rule(
     schema = f"{key} bigint, best_order bigint, similarity double"
     idx = index or index_rules(rules, rule_vector, max_broadcast_bytes)
     if idx.shipped is not None:
-        return src.mapInPandas(_broadcast_best_kernel(key, vector, idx.shipped), schema)
-    return _block_best(src, idx.rules, key, vector, idx.vector, idx.n_rules, text_block, rule_block)
+        return src.mapInPandas(_broadcast_best_kernel(key, vector, idx.shipped, tie), schema)
+    return _block_best(src, idx.rules, key, vector, idx.vector, idx.n_rules, text_block, rule_block, tie)
 
 
 def similarity_pairs(

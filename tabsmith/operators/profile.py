@@ -83,3 +83,24 @@ def cardinality_approx(df: DataFrame, columns: Sequence[str], rsd: float = 0.01)
         )
     )
     return wide.select(entries.alias("e")).select("e.*")
+
+
+def share_drift(reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column: how the values of ``current`` depart from those of ``reference``.
+
+    ``score_rows`` and ``missing_rows`` count rows of ``current``, ``unseen_rows`` those whose
+    value ``reference`` lacks.  ``distance`` is half the summed difference of the values' shares
+    in both tables, NULL being a value of its own: 0 for equal shares, 1 for no common value.
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]))
+    both = reference.select(values.alias("v"), F.lit(0).alias("now")).unionByName(current.select(values.alias("v"), F.lit(1).alias("now")))
+    counts = both.groupBy("v.column_name", "v.value").agg(F.sum("now").alias("now"), F.sum(1 - F.col("now")).alias("before"))
+    share = lambda c, n: F.col(c) / F.lit(float(max(n, 1)))
+    apart = F.abs(share("now", current.count()) - share("before", reference.count()))
+    unseen = (F.col("before") == 0) & F.col("value").isNotNull()
+    return counts.groupBy("column_name").agg(
+        F.sum("now").alias("score_rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("now")).otherwise(0)).alias("missing_rows"),
+        F.sum(F.when(unseen, F.col("now")).otherwise(0)).alias("unseen_rows"),
+        (F.sum(apart) / 2).alias("distance"),
+    )

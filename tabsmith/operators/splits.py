@@ -191,6 +191,17 @@ def kfold_contiguous(df: DataFrame, order_by: Sequence[str], k: int, out: str =
     return seq.withColumn(out, fold.cast("int")).drop("__pos")
 
 
+def _full_rounds(room: DataFrame, rows: int) -> tuple[int, int]:
+    """Rounds in which every class with room takes one of ``rows``, and how many are left for the next one."""
+    done = 0
+    while True:
+        still = room.where(F.col("__room") > done).agg(F.count(F.lit(1)).alias("n"), F.min("__room").alias("least")).first()
+        if not still["n"] or rows < still["n"]:
+            return done, rows
+        step = min(rows // still["n"], still["least"] - done)
+        done, rows = done + step, rows - step * still["n"]
+
+
 def stratified_split(
     df: DataFrame,
     key: str,
@@ -205,28 +216,28 @@ def stratified_split(
     Among rows with a non-NULL label (``n`` of them) the test part holds
     ``ceil(test_fraction * n)`` rows, shared out among classes by largest
     remainder (ties to the smaller label); a class with a single row gets
-    none.  Within a class the rows with the smallest seeded hash are chosen.
+    none, and the others take its share in further rounds.  Within a class the rows with the smallest seeded hash are chosen.
     Rows with a NULL label keep a NULL split.
     """
     labelled = df.where(F.col(label).isNotNull())
-    classes = labelled.groupBy(label).agg(F.count(F.lit(1)).alias("__n"))
-    n = labelled.count()
+    classes = cut_lineage(labelled.groupBy(label).agg(F.count(F.lit(1)).alias("__n")))
+    n = classes.agg(F.sum("__n")).first()[0] or 0
     test_total = int(-(-test_fraction * n // 1)) if n else 0
-    # Quota per class: floor of the proportional share, then the remaining
-    # rows go to the largest remainders.  The class table has one row per
-    # class, so this ordering window is bounded by the number of classes.
+    # Quota per class: floor of the proportional share; what is left goes round by the largest remainders.
     share = F.lit(float(test_total)) * F.col("__n") / F.lit(float(max(n, 1)))
-    quota = classes.withColumn("__base", F.when(F.col("__n") >= 2, F.floor(share)).otherwise(F.lit(0)))
-    quota = quota.withColumn("__rem", F.when(F.col("__n") >= 2, share - F.floor(share)).otherwise(F.lit(-1.0)))
-    left_over = test_total - (quota.agg(F.sum("__base")).first()[0] or 0)
-    rank = Window.orderBy(F.col("__rem").desc(), F.col(label))
-    quota = quota.withColumn("__rank", F.row_number().over(rank)).select(
-        label,
-        (
-            F.col("__base")
-            + F.when((F.col("__rank") <= F.lit(left_over)) & (F.col("__n") >= 2), 1).otherwise(0)
-        ).alias("__quota"),
+    shared = classes.where(F.col("__n") >= 2).withColumn("__base", F.floor(share))
+    ranked = sequence_ids(shared.withColumn("__last", F.col("__base") - share), ["__last", label], out="__rank")
+    room = F.col("__n") - F.col("__base")
+    rounds, left_over = _full_rounds(ranked.select(room.alias("__room")), test_total - (shared.agg(F.sum("__base")).first()[0] or 0))
+    open_ = ranked.where(room > rounds)
+    if rounds:
+        open_ = sequence_ids(open_.drop("__rank"), ["__last", label], out="__rank")
+    extra = open_.where(F.col("__rank") < left_over).select(F.col(label).alias("__extra"))
+    quota = classes.join(shared.select(F.col(label).alias("__of"), "__base"), F.col(label) == F.col("__of"), "left").join(
+        extra, F.col(label) == F.col("__extra"), "left"
     )
+    more = F.least(room, F.lit(rounds)) + F.col("__extra").isNotNull().cast("int")
+    quota = quota.select(label, F.coalesce(F.col("__base") + more, F.lit(0)).alias("__quota"))
     hashed = labelled.withColumn("__h", seeded_hash(seed, key))
     seq = sequence_ids(hashed, [label, "__h", key], out="__pos")
     starts = seq.groupBy(label).agg(F.min("__pos").alias("__start"))

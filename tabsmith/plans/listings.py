@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import dates, numeric
 from ..operators import encoding
+from ..operators.columns import fill_constant
 from ..sources.files import load_state, save_state
 from ..sources.tables import LISTING_FEATURE_KEYS, read_table
 from .common import materialize, run_dir
@@ -101,6 +102,41 @@ def listing_features_job(spark: SparkSession, folder: str) -> DataFrame:
     return table.select(*FEATURE_COLUMNS)
 
 
+ENSEMBLE_COLUMNS = [
+    *FEATURE_COLUMNS[:6],
+    "reviews_per_month",
+    *FEATURE_COLUMNS[6:9],
+    "neighbourhood_group_room_type",
+    "room_type_calculated_host_listings_count",
+    "room_type_calculated_host_listings_mean",
+    *FEATURE_COLUMNS[9:],
+]
+
+
+def ensemble_features(train: DataFrame, score: DataFrame, state_path: str) -> DataFrame:
+    """Feature table of the price ensemble for training (``split='train'``) and scoring rows.
+
+    Beside the listing features it has missing review rates filled with 0, missing review
+    years left missing, the cross of area and room type, and host statistics per room type.
+    """
+
+    def prepare(df: DataFrame, split: str) -> DataFrame:
+        derived = derived_features(fill_constant(df, {"reviews_per_month": 0.0}), year_fill=None)
+        cross = numeric.category_cross("neighbourhood_group", "room_type")
+        return derived.withColumns({"split": F.lit(split), "neighbourhood_group_room_type": cross})
+
+    tr, sc = prepare(train, "train"), prepare(score.withColumn("target", F.lit(None).cast("double")), "score")
+    both = apply_listing_statistics(tr.unionByName(sc), fitted_listing_statistics(tr, state_path))
+    return encoding.group_stat_features(tr, both, "room_type", "calculated_host_listings_count")
+
+
+def ensemble_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature table of the three-model price ensemble; saves the fitted statistics."""
+    train, score = (read_table(spark, folder, name) for name in ("listings", "scoring_listings"))
+    path = f"{run_dir(spark, 'ensemble_features')}/category_statistics"
+    return ensemble_features(train, score, path).select(*ENSEMBLE_COLUMNS)
+
+
 def ingest_listings(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validate the review day: returns (all rows with ``last_review_date`` and
     ``review_date_ok``, the quarantined rows as they were read)."""
@@ -217,6 +253,33 @@ FROM feat
 {_STAT_JOINS}
 """
 
+ENSEMBLE_FEATURES_SQL = f"""
+WITH base AS (
+  SELECT *, 'train' AS split FROM listings
+  UNION ALL BY NAME
+  SELECT *, 'score' AS split, CAST(NULL AS DOUBLE) AS target FROM scoring_listings
+), feat AS (
+  SELECT * REPLACE (coalesce(reviews_per_month, 0) AS reviews_per_month), {REVIEW_DAY_SQL} AS d,
+         CAST(year(d) AS INTEGER) AS last_review_year, ln(1 + target) AS label
+  FROM base
+), host AS (
+  SELECT room_type AS k, sum(calculated_host_listings_count) AS s, avg(calculated_host_listings_count) AS m
+  FROM listings GROUP BY 1
+)
+SELECT id, split, d IS NULL AS last_review_isnull, last_review_year,
+       CAST(date_diff('day', coalesce(d, DATE '2011-03-28'), DATE '2019-07-08') AS INTEGER) AS days, days / 30.0 AS months,
+       reviews_per_month, reviews_per_month * calculated_host_listings_count AS reviews_per_month_count,
+       CAST(floor(availability / 30) AS BIGINT) AS availability_month,
+       CAST(floor(availability / 7) AS BIGINT) AS availability_week,
+       neighbourhood_group * 10 + room_type AS neighbourhood_group_room_type,
+       host.s AS room_type_calculated_host_listings_count, host.m AS room_type_calculated_host_listings_mean,
+       {_STAT_COLS},
+       label
+FROM feat
+LEFT JOIN host ON feat.room_type = host.k
+{_STAT_JOINS}
+"""
+
 # Listing rows with the review day check.
 LISTING_INGEST_SQL = f"""
 SELECT *, {REVIEW_DAY_SQL} AS last_review_date,

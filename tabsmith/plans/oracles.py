@@ -7,7 +7,7 @@ to their jobs; this module only gathers them by job name.
 
 from __future__ import annotations
 
-from . import listings, panel, rules, tables
+from . import listings, panel, requests, rules, tables
 
 
 def _collect(module, names: list[str]) -> dict[str, str]:
@@ -17,12 +17,12 @@ def _collect(module, names: list[str]) -> dict[str, str]:
 LIBRARY_SQL: dict[str, str] = {
     **_collect(
         listings,
-        ["listing_features", "listing_ingest", "date_year", "days_since", "months_since", "floor_bucket",
+        ["listing_features", "ensemble_features", "listing_ingest", "date_year", "days_since", "months_since", "floor_bucket",
          "product_feature", "category_cross", "log_target", "restore_target"],
     ),
     **_collect(
         tables,
-        ["null_profile", "value_counts", "cardinality", "drop_columns", "cast_keys", "missing_flag", "fill_constant",
+        ["null_profile", "scoring_drift", "value_counts", "cardinality", "drop_columns", "cast_keys", "missing_flag", "fill_constant",
          "pack_training_rows", "target_encode", "count_encode", "apply_statistics", "group_stat_features",
          "ordinal_encode", "inverse_transform", "scale_min_max", "scale_standard", "scale_robust", "holdout_split",
          "kfold_shuffled", "kfold_contiguous", "sequence_ids"],
@@ -33,6 +33,7 @@ LIBRARY_SQL: dict[str, str] = {
          "fill_group_mode", "fill_zero", "fill_forward", "fill_backward", "calendar_features", "group_scale",
          "group_unscale", "state_roundtrip", "hotel_panel_prepare", "panel_calendar_features", "panel_coverage"],
     ),
+    **_collect(requests, ["labelled_text_clean", "rule_confusion", "unmatched_requests"]),
     **_collect(
         rules,
         ["rule_catalogue_load", "join_rules_inner", "join_rules_left", "prepare_text", "pool_embeddings",

@@ -11,9 +11,10 @@ rows, so averaging models never needs a join back or a shuffle of the rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import numeric
@@ -198,28 +199,35 @@ def _score_chain(
     return out, names
 
 
-def price_kfold(
-    listings: DataFrame, scoring: DataFrame, out: str, k: int = 5, params: TreeParams = QUICK_SQUARED
-) -> DataFrame:
-    """Cross-validate over ``k`` shuffled folds with per-fold statistics.
+def cross_fit(
+    listings: DataFrame, out: str, k: int, params: TreeParams
+) -> tuple[DataFrame, DataFrame, dict[int, GBTRegressionModel]]:
+    """Fit a model per shuffled fold of ids, with the statistics of the rows it trains on.
 
-    Returns ``id, set, fold, prediction, target``: out-of-fold rows ('oof') and
-    scoring rows ('score', the mean of the fold models in log space).
+    Returns all listings with the log ``prediction`` of the model that did not see
+    their id, the fold statistics and the models; models are saved below ``out``.
     """
     # Written once: every fold fit and evaluation reads this copy.
     folded = materialize(derived_features(splits.kfold_shuffled(listings, "id", k, SPLIT_SEED)), f"{out}/folded")
     state = _fold_state(folded, "fold", k, f"{out}/fold_statistics", extra_measure=False)
     fitted = _fit_fold_models(folded, state, "fold", list(range(k)), params, False)
+    parts = []
     for f, m in fitted.items():
         save_model(m, f"{out}/models/fold={f}")
-    feats = MODEL_FEATURES
-    oof_parts = []
-    for f, m in fitted.items():
-        part = model_input(_with_fold_stats(folded.where(F.col("fold") == f), state, f, False), feats)
-        oof_parts.append(m.transform(part).select("id", "fold", "prediction", "target"))
-    oof = oof_parts[0]
-    for p in oof_parts[1:]:
-        oof = oof.unionByName(p)
+        part = model_input(_with_fold_stats(folded.where(F.col("fold") == f), state, f, False), MODEL_FEATURES)
+        parts.append(m.transform(part).select(*listings.columns, "fold", "prediction"))
+    return reduce(DataFrame.unionByName, parts), state, fitted
+
+
+def price_kfold(
+    listings: DataFrame, scoring: DataFrame, out: str, k: int = 5, params: TreeParams = QUICK_SQUARED
+) -> DataFrame:
+    """Cross-validate over ``k`` shuffled folds with per-fold statistics.
+
+    Returns ``id, set, fold, prediction, target``: out-of-fold rows ('oof') and
+    scoring rows ('score', the mean of the fold models in log space).
+    """
+    oof, state, fitted = cross_fit(listings, out, k, params)
     oof = oof.select(
         "id", F.lit("oof").alias("set"), F.col("fold").cast("int"), numeric.restore_target("prediction").alias("prediction"), "target"
     )
@@ -246,6 +254,36 @@ def price_kfold_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def price_error_segments(listings: DataFrame, out: str, k: int = 5, params: TreeParams = QUICK_SQUARED) -> DataFrame:
+    """Errors of held-out predictions per area and room type, on the price scale.
+
+    ``baseline_mae`` is the error of always predicting the mean price of the rows that a
+    listing's model was trained on.  Writes every held-out prediction below ``out``.
+    """
+    held_out, _, _ = cross_fit(listings, out, k, params)
+    rows = materialize(held_out.withColumn("prediction", numeric.restore_target("prediction")), f"{out}/held_out")
+    write_csv(rows.select("host_id", F.col("prediction").alias("predict_result"), "target"), f"{out}/validation")
+    everything = Window.partitionBy()  # a row per fold
+    others = lambda c: F.sum(c).over(everything) - F.col(c)
+    means = (
+        rows.groupBy("fold")
+        .agg(F.sum("target").alias("total"), F.count("target").alias("n"))
+        .select("fold", F.try_divide(others("total"), others("n")).alias("usual"))
+    )
+    off = F.col("prediction") - F.col("target")
+    return rows.join(F.broadcast(means), "fold").groupBy("neighbourhood_group", "room_type").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.abs(off)).alias("mae"),
+        F.avg(off).alias("bias"),
+        F.avg(F.abs(F.col("usual") - F.col("target"))).alias("baseline_mae"),
+    )
+
+
+def price_error_segments_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the price model errs: errors per area and room type beside those of a plain average."""
+    return price_error_segments(read_table(spark, folder, "listings"), run_dir(spark, "price_error_segments"))
+
+
 ENSEMBLE_MODELS = {"squared": ENSEMBLE_SQUARED, "absolute": ENSEMBLE_ABSOLUTE, "sampled": ENSEMBLE_SAMPLED}
 
 

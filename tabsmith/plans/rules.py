@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -87,8 +89,10 @@ def prepare_text_job(spark: SparkSession, folder: str) -> DataFrame:
     return toks.withColumn("n_tokens", F.size("tokens"))
 
 
-def embed_text_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every text and rule expression as a vector (the lexical default encoder)."""
+def embed_text_job(spark: SparkSession, folder: str, make_encoder: Callable | None = None) -> DataFrame:
+    """Every text and rule expression as a vector of the caller's encoder, or of the lexical default."""
+    if make_encoder:
+        return embedding.encode_with(_texts_and_rules(spark, folder), "text", make_encoder).drop("text")
     both = _texts_and_rules(spark, folder).withColumn("__key", F.concat_ws(":", "source", F.col("id").cast("string")))
     vec = embedding.hashed_ngram_vectors(both.select("__key", "text"), "__key", "text")
     return both.join(vec, "__key").select("source", "id", "embedding")

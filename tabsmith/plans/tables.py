@@ -44,6 +44,11 @@ def cardinality_job(spark: SparkSession, folder: str) -> DataFrame:
     return profile.cardinality(_listings(spark, folder), CATEGORY_COLUMNS)
 
 
+def scoring_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, unseen and shifted values of the scoring listings, per category column."""
+    return profile.share_drift(_listings(spark, folder), _scoring(spark, folder), CATEGORY_COLUMNS)
+
+
 def cardinality_approx_job(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog estimate of the distinct values per category column."""
     return profile.cardinality_approx(_listings(spark, folder), CATEGORY_COLUMNS)
@@ -375,3 +380,17 @@ FROM (SELECT id, row_number() OVER (ORDER BY id) - 1 AS pos, count(*) OVER () AS
 """
 
 SEQUENCE_IDS_SQL = "SELECT id, 30000 + row_number() OVER (ORDER BY id) - 1 AS seq FROM scoring_listings"
+
+_DRIFT_PARTS = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, {now} AS now FROM {table}"
+    for c in CATEGORY_COLUMNS
+    for table, now in (("listings", 0), ("scoring_listings", 1))
+)
+SCORING_DRIFT_SQL = f"""
+WITH c AS (SELECT column_name, value, sum(now) AS now, count(*) - sum(now) AS before FROM ({_DRIFT_PARTS}) GROUP BY 1, 2)
+SELECT column_name, CAST(sum(now) AS BIGINT) AS score_rows,
+       CAST(coalesce(sum(now) FILTER (WHERE value IS NULL), 0) AS BIGINT) AS missing_rows,
+       CAST(coalesce(sum(now) FILTER (WHERE before = 0 AND value IS NOT NULL), 0) AS BIGINT) AS unseen_rows,
+       sum(abs(now / (SELECT count(*) FROM scoring_listings) - before / (SELECT count(*) FROM listings))) / 2 AS distance
+FROM c GROUP BY column_name
+"""

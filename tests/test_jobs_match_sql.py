@@ -2,12 +2,12 @@
 
 import pytest
 
-from tabsmith.plans import listings, panel, rules, tables
+from tabsmith.plans import listings, panel, requests, rules, tables
 from tabsmith.plans.oracles import LIBRARY_SQL
 from tabsmith.streaming import rule_stream
 from tests.helpers import assert_same_rows, data_dir, duck
 
-JOB_MODULES = (listings, tables, panel, rules, rule_stream)
+JOB_MODULES = (listings, tables, panel, requests, rules, rule_stream)
 
 
 def job_for(name):
