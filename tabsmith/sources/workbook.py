@@ -48,7 +48,12 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
 
 
 def _first_sheet(z: zipfile.ZipFile) -> str:
-    """Path of the sheet that the workbook lists first, whatever its part is called."""
+    """Path of the sheet that the workbook lists first, whatever its part is called.
+
+    An archive that lacks the list gives its first sheet by name.
+    """
+    if "xl/workbook.xml" not in z.namelist():
+        return min(n for n in z.namelist() if n.startswith("xl/worksheets/"))
     sheet = ElementTree.fromstring(z.read("xl/workbook.xml")).find("m:sheets/m:sheet", _NS)
     if sheet is None:
         raise ValueError("workbook has no worksheet")

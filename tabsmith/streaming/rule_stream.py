@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import matching
+from ..plans.common import run_dir
 from ..sources.tables import SCHEMAS, read_table
 
 OUTPUT_COLUMNS = ["text_id", "text", "channel", "received_at", "similarity", "rule_id"]
@@ -26,7 +27,7 @@ def start_rule_stream(
     sink: str,
     checkpoint: str,
     threshold: float = matching.DEFAULT_THRESHOLD,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     available_now: bool = True,
 ):
     """Start the matcher; returns the ``StreamingQuery``.
@@ -42,7 +43,9 @@ def start_rule_stream(
     index = matching.index_rules(rule_vectors)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        matched = matching.match_texts(batch, text_vectors, rule_vectors, threshold, index=index)
+        # Only the batch's own vectors take part in the match.
+        own = text_vectors.join(batch.select("text_id"), "text_id", "left_semi")
+        matched = matching.match_texts(batch, own, rule_vectors, threshold, index=index)
         matched.select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -55,11 +58,13 @@ def read_matches(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).select(*OUTPUT_COLUMNS)
 
 
-def rule_prediction_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the streaming matcher over the folder's new texts until caught up; return its output."""
-    from ..plans.common import run_dir
+def rule_prediction_stream_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Run the streaming matcher over the folder's new texts until caught up; return its output.
 
-    out = run_dir(spark, "rule_prediction_stream")
+    Matches and progress are kept in ``out``, by default a new folder; a later call with
+    the same one goes on where the last one stopped.
+    """
+    out = out or run_dir(spark, "rule_prediction_stream")
     query = start_rule_stream(
         spark,
         f"{folder.rstrip('/')}/new_texts*.parquet",

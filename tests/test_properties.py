@@ -135,6 +135,11 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     q = rule_stream.start_rule_stream(spark, source, tv, rv, sink, ckpt, files_per_batch=1, available_now=False)
     q.processAllAvailable()
     q.stop()
+    # As if the last batch had been written but the job had died before noting it.
+    last = max(int(n) for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(os.path.join(ckpt, "commits", name)):
+            os.remove(os.path.join(ckpt, "commits", name))
     for _ in range(2):  # restart twice: the second run finds nothing new
         rule_stream.start_rule_stream(spark, source, tv, rv, sink, ckpt, files_per_batch=1).awaitTermination()
     got = rule_stream.read_matches(spark, sink)
@@ -154,3 +159,11 @@ def test_holdout_model_beats_the_mean(spark):
     m = valid.agg(F.avg(F.abs(F.col("prediction") - F.col("target"))), F.avg(F.abs(F.lit(mean_price) - F.col("target")))).first()
     assert m[0] < m[1]
     assert res.where("prediction IS NULL").count() == 0
+
+
+def test_stream_job_goes_on_in_its_folder(spark):
+    texts = read_table(spark, data_dir("sf0.001"), "new_texts").count()
+    out = tempfile.mkdtemp(prefix="stream-job-")
+    for _ in range(2):
+        assert rule_stream.rule_prediction_stream_job(spark, data_dir("sf0.001"), out).count() == texts
+    assert len(os.listdir(os.path.join(out, "checkpoint", "commits"))) <= 2  # one batch and its checksum
