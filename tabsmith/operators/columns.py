@@ -26,8 +26,8 @@ def cast_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def mark_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Mark columns as nominal in their metadata without changing any value.
 
-    :func:`assemble_features` and the model helpers read the mark to declare
-    categorical positions.
+    :func:`assemble_features` carries the marks over to the vector, where tree training
+    reads them: marked features hold whole codes from 0 and are split by sets of codes.
     """
     out = df
     for c in columns:

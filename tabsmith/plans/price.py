@@ -10,11 +10,11 @@ rows, so averaging models never needs a join back or a shuffle of the rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import numeric
@@ -64,21 +64,31 @@ DERIVED_FEATURES = [
 STAT_FEATURES = [f"{k}_{s}" for k in LISTING_FEATURE_KEYS for s in ("target_mean", "count")]
 MODEL_FEATURES = RAW_FEATURES + DERIVED_FEATURES + STAT_FEATURES
 
+# Few enough codes for trees to split on sets of them.
+CATEGORICAL = ["neighbourhood_group", "room_type", "region_1_id", "region_2_id"]
+
 # Missing model inputs get a value outside every real range so trees can isolate them.
 MISSING_INPUT = -1.0
 
 
 def model_input(df: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """Assemble ``features`` (NULL -> -1, counts NULL -> 0) into a ``features`` vector."""
-    filled = df.withColumns(
-        {
-            c: F.coalesce(
-                F.col(c).cast("double"), F.lit(0.0 if c.endswith("_count") else MISSING_INPUT)
-            )
-            for c in features
-        }
-    )
-    return cols.assemble_features(filled, features, categorical=["neighbourhood_group", "room_type", "region_1_id", "region_2_id"])
+    """Assemble ``features`` into a ``features`` vector.
+
+    NULL becomes -1, and 0 in counts.  Category codes move up by one, so that 0 is the
+    category of missing values.
+    """
+
+    def value(name: str) -> Column:
+        number = F.col(name).cast("double")
+        if name in CATEGORICAL:
+            return F.coalesce(number + 1, F.lit(0.0))
+        return F.coalesce(number, F.lit(0.0 if name.endswith("_count") else MISSING_INPUT))
+
+    # The caller's own columns stay as they are: later models read them again.
+    inputs = df.withColumns({f"__in_{c}": value(c) for c in features})
+    marked = [f"__in_{c}" for c in features if c in CATEGORICAL]
+    assembled = cols.assemble_features(inputs, [f"__in_{c}" for c in features], categorical=marked)
+    return assembled.drop(*[f"__in_{c}" for c in features])
 
 
 def _predict(model: GBTRegressionModel, df: DataFrame, out: str) -> DataFrame:
@@ -172,14 +182,14 @@ def _features(extra_measure: bool) -> list[str]:
 
 
 def _fit_fold_models(
-    train: DataFrame, state: DataFrame, fold: str, folds: Sequence[int], params: TreeParams, extra_measure: bool
-) -> dict[int, GBTRegressionModel]:
+    train: DataFrame, state: DataFrame, fold: str, folds: Sequence[int], params: Mapping[str, TreeParams], extra_measure: bool
+) -> dict[int, dict[str, GBTRegressionModel]]:
     feats = _features(extra_measure)
 
     def build(df: DataFrame, f: int) -> DataFrame:
         return model_input(_with_fold_stats(df.where(F.col(fold) != f), state, f, extra_measure), feats)
 
-    return models.fit_per_fold(train, fold, folds, build, params)
+    return models.fit_per_fold(train, folds, build, params)
 
 
 def _score_chain(
@@ -210,7 +220,8 @@ def cross_fit(
     # Written once: every fold fit and evaluation reads this copy.
     folded = materialize(derived_features(splits.kfold_shuffled(listings, "id", k, SPLIT_SEED)), f"{out}/folded")
     state = _fold_state(folded, "fold", k, f"{out}/fold_statistics", extra_measure=False)
-    fitted = _fit_fold_models(folded, state, "fold", list(range(k)), params, False)
+    found = _fit_fold_models(folded, state, "fold", list(range(k)), {"model": params}, False)
+    fitted = {f: by_name["model"] for f, by_name in found.items()}
     parts = []
     for f, m in fitted.items():
         save_model(m, f"{out}/models/fold={f}")
@@ -300,10 +311,9 @@ def price_ensemble(
     # Written once: every fold fit and evaluation reads this copy.
     folded = materialize(derived_features(splits.kfold_contiguous(listings, ["id"], k)), f"{out}/folded")
     state = _fold_state(folded, "fold", k, f"{out}/fold_statistics", extra_measure=True)
-    fitted: dict[int, dict[str, GBTRegressionModel]] = {f: {} for f in range(k)}
-    for name, params in kinds.items():
-        for f, m in _fit_fold_models(folded, state, "fold", list(range(k)), params, True).items():
-            fitted[f][name] = m
+    fitted = _fit_fold_models(folded, state, "fold", list(range(k)), kinds, True)
+    for f, by_name in fitted.items():
+        for name, m in by_name.items():
             save_model(m, f"{out}/models/{name}/fold={f}")
     feats = _features(True)
     score_rows = []
@@ -369,14 +379,13 @@ def price_batch_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- single models -----------------------------------------------------------------
 
 ASSEMBLED_FEATURES = RAW_FEATURES
-ASSEMBLED_CATEGORICAL = ["neighbourhood_group", "room_type", "region_1_id", "region_2_id"]
 
 
 def assembled_listings(listings: DataFrame) -> DataFrame:
     """Raw listing features as one vector (NULL review rate -> 0) and ``label = ln(1 + target)``."""
     filled = cols.fill_constant(listings, {"reviews_per_month": 0.0})
     labelled = filled.withColumn("label", numeric.log_target("target"))
-    return cols.assemble_features(labelled, ASSEMBLED_FEATURES, categorical=ASSEMBLED_CATEGORICAL)
+    return cols.assemble_features(labelled, ASSEMBLED_FEATURES, categorical=CATEGORICAL)
 
 
 def assemble_features_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -441,7 +450,8 @@ def cross_validate(
     Returns the out-of-fold log predictions (every row scored by the model
     that did not see it) and the fold models, all of which are kept.
     """
-    fitted = models.fit_per_fold(data, fold, folds, lambda df, f: df.where(F.col(fold) != f), params)
+    found = models.fit_per_fold(data, folds, lambda df, f: df.where(F.col(fold) != f), {"model": params})
+    fitted = {f: by_name["model"] for f, by_name in found.items()}
     parts = [m.transform(data.where(F.col(fold) == f)) for f, m in fitted.items()]
     oof = parts[0]
     for p in parts[1:]:
