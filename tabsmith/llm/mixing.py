@@ -109,7 +109,9 @@ def balance(sized: DataFrame, targets: DataFrame, most: float) -> DataFrame:
     return state.select("source", "source_size", "target", "scale", "full", "factor")
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, carry: Sequence[str] = ()
+) -> DataFrame:
     """Copies of every document in a mixture as large as the input.
 
     A document's size is its number of words between ASCII white space.  Returns
@@ -118,9 +120,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     Rounding starts with a source's largest documents and carries what they miss on to
     the smaller ones, so a source ends within a few words of its target.  Documents
     without words get no copy; NULL is a source of its own.  Reruns give the same copies.
+    Columns named in ``carry`` come first in the result, to tell rows with equal ids apart.
     """
     words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
-    sized = cut_lineage(docs.select("doc_id", "source", F.coalesce(words, F.lit(0)).cast("long").alias("size")))
+    sized = cut_lineage(docs.select(*carry, "doc_id", "source", F.coalesce(words, F.lit(0)).cast("long").alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     sources = cut_lineage(sources)
     targets = cut_lineage(source_targets(sources.drop("documents"), weights, most))
@@ -132,9 +135,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     rate = F.when(F.col("size") > 0, _rate(F.col("size"), most)).otherwise(F.lit(0.0))
     part = F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("documents") / ROUND))
     rated = sized.join(known, F.col("of").eqNullSafe(F.col("source"))).select(
-        "doc_id", "size", "source_size", "target", rate.alias("rate"), F.xxhash64("source", part).alias("part")
+        *carry, "doc_id", "size", "source_size", "target", rate.alias("rate"), F.xxhash64("source", part).alias("part")
     )
-    fields = StructType([sized.schema["doc_id"], *(rated.schema[c] for c in ("size", "source_size", "target"))])
+    fields = StructType([*(sized.schema[c] for c in (*carry, "doc_id")), *(rated.schema[c] for c in ("size", "source_size", "target"))])
     fields = fields.add("taken", LongType()).add("copies", "integer")
 
     def round_rates(group: pa.Table) -> pa.Table:
