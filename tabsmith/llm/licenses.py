@@ -1,15 +1,16 @@
-"""Licence notices in documents, found by how well known notices help to compress them.
+"""Licence notices in documents: short notices by which works name their licence.
 
-Lines that speak of licences or rights form candidate blocks.  A block is compressed
-alone, and once more with each template as a raw zstandard dictionary.  The template that
-saves most is the best guess, and an exact comparison of the words confirms it.
+Notices are compared by their words, so line breaks and comment signs do not matter.  A
+template that may differ in ``k`` words is cut into ``k + 1`` runs of words, of which any
+notice within the limit holds one unchanged.  Only around such runs are the words aligned.
+How much a template helps to compress a notice decides between equally close licences.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
-from difflib import SequenceMatcher
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import zstandard
@@ -28,85 +29,132 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This work is subject to the terms of the Mozilla Public License, version 2.0.",
 }
-MARK = re.compile(r"licen[cs]e|copyright|all rights reserved|public domain|warrant(?:y|ies)", re.IGNORECASE)
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
-#: Templates whose words are compared, best saving first.
-CONFIRM = 3
 
 
-def marked_lines(text: str) -> Iterator[tuple[int, str]]:
-    """Start and text of each line that speaks of licences or rights."""
-    mark = MARK.search(text)
-    while mark:
-        start, end = text.rfind("\n", 0, mark.start()) + 1, text.find("\n", mark.end())
-        end = len(text) if end < 0 else end
-        yield start, text[start:end]
-        mark = MARK.search(text, end)
+def known_notices() -> dict[str, list[str]]:
+    """All templates by licence."""
+    found: dict[str, list[str]] = {}
+    for name, notice in NOTICES.items():
+        found.setdefault(name, []).append(notice)
+    return found
+
+
+def words_of(text: str) -> list[str]:
+    return list(map(str.lower, WORD.findall(text)))
+
+
+def cover(words: list[str], own: list[str], most: int) -> tuple[int, int] | None:
+    """Fewest words missing from or inserted into ``words`` at the start of ``own``, and how many of ``own`` it takes."""
+    far = {0: 0}  # by how much further ``own`` is read than ``words``: the words covered
+    for apart in range(most + 1):
+        for ahead, at in far.items():
+            while at < len(words) and at + ahead < len(own) and words[at] == own[at + ahead]:
+                at += 1
+            if at == len(words):
+                return apart, at + ahead
+            far[ahead] = at
+        following: dict[int, int] = {}
+        for ahead, at in far.items():
+            if at + ahead < len(own):
+                following[ahead + 1] = max(following.get(ahead + 1, 0), at)
+            following[ahead - 1] = max(following.get(ahead - 1, 0), at + 1)
+        far = following
+    return None
 
 
 class Templates:
-    """Known notices with a compressor each."""
+    """Known notices, with an index of the runs of words that a text must share with them."""
 
-    def __init__(self, notices: Mapping[str, str]) -> None:
+    def __init__(self, notices: Mapping[str, str | Sequence[str]], different: float) -> None:
         self._plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
-        self._known = []
-        for name, notice in sorted(notices.items()):
-            raw = zstandard.ZstdCompressionDict(notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            compressor = zstandard.ZstdCompressor(level=3, dict_data=raw, write_content_size=False)
-            self._known.append((name, compressor, WORD.findall(notice.lower())))
-
-    def match(self, block: str, different: float) -> tuple[str, float, int] | None:
-        """Licence, share of the block's compressed size that it saves, and differing words."""
-        data = block.encode("utf-8", "surrogatepass")
-        alone = len(self._plain.compress(data))
-        saved = sorted(((1 - len(c.compress(data)) / alone, name, words) for name, c, words in self._known), reverse=True)
-        own, found = WORD.findall(block.lower()), []
-        for share, name, words in saved[:CONFIRM]:
-            if share <= 0:
-                break
-            parts = [m for m in SequenceMatcher(None, words, own, autojunk=False).get_matching_blocks() if m.size]
-            missing = len(words) - sum(m.size for m in parts)
-            # Words between the first and the last match do not belong to the notice.
-            inserted = parts[-1].b + parts[-1].size - parts[0].b - (len(words) - missing) if parts else 0
-            if missing + inserted <= different * len(words):
-                found.append((missing + inserted, -share, name))
-        if not found:
+        self._known, self._runs = [], {}
+        for name, texts in sorted(notices.items()):
+            for notice in [texts] if isinstance(texts, str) else texts:
+                raw = zstandard.ZstdCompressionDict(notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+                compressor = zstandard.ZstdCompressor(level=3, dict_data=raw, write_content_size=False)
+                words = words_of(notice)
+                most = int(different * len(words))
+                cuts = [i * len(words) // (most + 1) for i in range(most + 2)]
+                for a, b in zip(cuts, cuts[1:]) if words else ():
+                    longest = max(range(a, b), key=lambda i: len(words[i]))
+                    self._runs.setdefault(words[longest], []).append((len(self._known), a, longest, words[a:b]))
+                self._known.append((name, words, Counter(words), most, compressor))
+
+    def _align(self, own: list[str], template: int, a: int, start: int, size: int) -> tuple[int, int, int] | None:
+        """First and last word, and words apart, of the notice that holds the run at ``start``."""
+        _, words, counts, most, _ = self._known[template]
+        first, end = max(0, start - a - most), start - a + len(words) + most
+        if (counts - Counter(own[first:end])).total() > most:
             return None
-        apart, share, name = min(found)
-        return name, -share, apart
-
-
-def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, different: float = 0.1) -> DataFrame:
+        before = cover(words[:a][::-1], own[first:start][::-1], most)
+        after = before and cover(words[a + size :], own[start + size : end], most - before[0])
+        return after and (start - before[1], start + size + after[1], before[0] + after[0])
+
+    def find(self, text: str) -> list[tuple[int, int, str, float, int]]:
+        """Start, end, licence, saved share and words apart of the notices in a text."""
+        own = words_of(text)
+        if self._runs.keys().isdisjoint(own):
+            return []
+        spans: dict[int, list[tuple[int, int, int]]] = {}
+        for i, word in enumerate(own):
+            for template, a, longest, run in self._runs.get(word, ()):
+                start = i - longest + a
+                if start < 0 or own[start : start + len(run)] != run:
+                    continue
+                found = spans.setdefault(template, [])
+                if not (found and found[-1][0] <= start < found[-1][1]):
+                    span = self._align(own, template, a, start, len(run))
+                    found += [span] if span else []
+        if not any(spans.values()):
+            return []
+        places, ranked = [m.span() for m in WORD.finditer(text)], []
+        for template, found in spans.items():
+            name, words, _, _, compressor = self._known[template]
+            for first, end, apart in found:
+                data = text[places[first][0] : places[end - 1][1]].encode("utf-8", "surrogatepass")
+                saved = 1 - len(compressor.compress(data)) / len(self._plain.compress(data))
+                ranked.append((2 * apart - len(words), -saved, name, first, end, apart))
+        taken, out = bytearray(len(own)), []
+        for _, saved, name, first, end, apart in sorted(ranked):
+            if not any(taken[first:end]):
+                taken[first:end] = b"\1" * (end - first)
+                out.append((places[first][0], places[end - 1][1], name, -saved, apart))
+        return sorted(out)
+
+
+def find_licenses(
+    docs: DataFrame, notices: Mapping[str, str | Sequence[str]] | None = None, different: float = 0.1
+) -> DataFrame:
     """Licence notices in whole texts.
 
-    ``notices`` are templates by licence; up to the share ``different`` of a template's
-    words may be missing, changed or inserted.  Returns a row per notice: ``doc_id``,
-    ``start`` (code points before its line), ``notice`` (the line), ``license``, ``saved``
-    (share of the compressed size that the template saves) and ``words_apart``.  Of
-    licences within the limit, the one with the fewest differing words is named.  Texts
-    that are NULL or have no notice give no row.
+    ``notices`` are templates by licence, by default all known ones; up to the share
+    ``different`` (below 1) of a template's words may be missing or inserted, and a changed
+    word counts as both.  Returns a row per notice: ``doc_id``, ``start`` (code points
+    before the line in which it begins), ``notice`` (from its first to its last word),
+    ``license``, ``saved`` (share of the compressed size that the template saves),
+    ``words_apart`` and ``notice_start`` (code points before the notice).  Where templates
+    overlap, the longest counts, less two words for each word apart.  Texts that are NULL
+    or have no notice give no row.
     """
+    if not 0 <= different < 1:
+        raise ValueError("different must be at least 0 and below 1")
+    notices = known_notices() if notices is None else notices
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates, seen = Templates(notices), {}
+        templates = Templates(notices, different)
         for batch in batches:
             rows = []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                for start, line in marked_lines(text or ""):
-                    block = line.strip()
-                    if block not in seen:
-                        if len(seen) >= 100_000:
-                            seen.clear()
-                        seen[block] = templates.match(block, different)
-                    if seen[block]:
-                        rows.append((row, start, block, *seen[block]))
+                for start, end, *found in templates.find(text or ""):
+                    rows.append((row, text.rfind("\n", 0, start) + 1, text[start:end], *found, start))
             if rows:
                 at, *rest = zip(*rows)
                 columns = [pa.array(c, t) for c, t in zip(rest, kinds)]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(at)), *columns], names)
 
-    kinds = [pa.int64(), pa.string(), pa.string(), pa.float64(), pa.int32()]
-    names = ["doc_id", "start", "notice", "license", "saved", "words_apart"]
+    kinds = [pa.int64(), pa.string(), pa.string(), pa.float64(), pa.int32(), pa.int64()]
+    names = ["doc_id", "start", "notice", "license", "saved", "words_apart", "notice_start"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, start long, notice string, license string, saved double, words_apart int"
+    schema = f"doc_id {kind}, start long, notice string, license string, saved double, words_apart int, notice_start long"
     return docs.select("doc_id", "text").mapInArrow(scan, schema)

@@ -1,4 +1,4 @@
-from tabsmith.llm.licenses import NOTICES, find_licenses
+from tabsmith.llm.licenses import NOTICES, Templates, find_licenses, known_notices
 
 
 def test_notices_are_told_apart_and_prose_is_left_alone(spark):
@@ -16,3 +16,12 @@ def test_notices_are_told_apart_and_prose_is_left_alone(spark):
     got = sorted((r.doc_id, r.license, r.start) for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     expected = [(i, name, 18) for i, name in enumerate(NOTICES)]
     assert got == [*expected, (100, "MIT", 0), (104, "Apache-2.0", 0), (106, "MIT", 0), (106, "MIT", 32)]
+
+
+def test_notices_in_long_lines_are_found():
+    # Prose made up for this test.
+    prose = " ".join(f"word{i * i % 9973} licence" for i in range(3000))
+    templates = Templates(known_notices(), 0.1)
+    for name, notice in NOTICES.items():
+        (found,) = templates.find(f"{prose} {notice} {prose}")
+        assert (found[0], found[2], found[4]) == (len(prose) + 1, name, 0)
