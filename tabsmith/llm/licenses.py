@@ -1,4 +1,4 @@
-"""Licence notices in documents: short notices by which works name their licence.
+"""Licence notices in documents: short notices, file headers and full licence texts.
 
 Notices are compared by their words, so line breaks and comment signs do not matter.  A
 template that may differ in ``k`` words is cut into ``k + 1`` runs of words, of which any
@@ -8,6 +8,7 @@ How much a template helps to compress a notice decides between equally close lic
 
 from __future__ import annotations
 
+import pkgutil
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -29,14 +30,54 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This work is subject to the terms of the Mozilla Public License, version 2.0.",
 }
+_GNU = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+    "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+)
+_CC = "This work is licensed under a Creative Commons {} 4.0 International License."
+#: Usual headers of source files and pages.
+HEADERS = {
+    "AGPL-3.0": _GNU.format("Affero General Public License", "3"),
+    "Apache-2.0": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+    ),
+    "CC-BY-4.0": _CC.format("Attribution"),
+    "CC-BY-NC-4.0": _CC.format("Attribution-NonCommercial"),
+    "CC-BY-SA-4.0": _CC.format("Attribution-ShareAlike"),
+    "GPL-2.0": _GNU.format("General Public License", "2"),
+    "GPL-3.0": _GNU.format("General Public License", "3"),
+    "LGPL-2.0": _GNU.format("Library General Public License", "2"),
+    "LGPL-2.1": _GNU.format("Lesser General Public License", "2.1"),
+    "LGPL-3.0": _GNU.format("Lesser General Public License", "3"),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+        "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+    ),
+}
+#: Licences whose full texts lie in the folder ``notices``.
+TEXTS = (
+    "Apache-2.0",
+    "BSD-2-Clause",
+    "BSD-3-Clause",
+    "CC-BY-SA-4.0",
+    "GPL-2.0",
+    "GPL-3.0",
+    "LGPL-2.1",
+    "LGPL-3.0",
+    "MIT",
+    "MPL-2.0",
+)
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
 
 def known_notices() -> dict[str, list[str]]:
     """All templates by licence."""
     found: dict[str, list[str]] = {}
-    for name, notice in NOTICES.items():
+    for name, notice in (*NOTICES.items(), *HEADERS.items()):
         found.setdefault(name, []).append(notice)
+    for name in TEXTS:
+        found.setdefault(name, []).append(pkgutil.get_data(__package__, f"notices/{name}.txt").decode())
     return found
 
 

@@ -1,4 +1,4 @@
-from tabsmith.llm.licenses import NOTICES, Templates, find_licenses, known_notices
+from tabsmith.llm.licenses import HEADERS, NOTICES, TEXTS, Templates, find_licenses, known_notices
 
 
 def test_notices_are_told_apart_and_prose_is_left_alone(spark):
@@ -25,3 +25,15 @@ def test_notices_in_long_lines_are_found():
     for name, notice in NOTICES.items():
         (found,) = templates.find(f"{prose} {notice} {prose}")
         assert (found[0], found[2], found[4]) == (len(prose) + 1, name, 0)
+
+
+def test_wrapped_and_neighbouring_notices_and_full_texts():
+    templates, known = Templates(known_notices(), 0.1), known_notices()
+    names = lambda text: [f[2] for f in templates.find(text)]
+    assert names("# Released under the\n# MIT License.") == ["MIT"]
+    assert names(f"{NOTICES['MIT']} {NOTICES['Apache-2.0']} {NOTICES['MIT']}") == ["MIT", "Apache-2.0", "MIT"]
+    assert {name: names(text.replace(" ", "\n * ")) for name, text in HEADERS.items()} == {name: [name] for name in HEADERS}
+    for name in TEXTS:
+        words = known[name][-1].split()
+        del words[50::40]
+        assert names(" ".join(words)) == [name]
