@@ -4,7 +4,9 @@ A polynomial hash of every prefix of a text, modulo two primes, gives the hash o
 span at once.  Two texts can so be compared span by span, and the longest stretch that
 they share from given places is found by binary search.  A fingerprint keeps the hash of
 the whole text and those of the spans from its beginning, and to its end, at multiples
-of a power of two; two fingerprints locate their common ends in the same way.
+of a power of two; two fingerprints locate their common ends in the same way.  It also
+keeps the hashes of pieces throughout the text.  Pieces are cut where the hash of a few
+characters is lowest around, so the same passage is cut alike wherever it lies.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ PRIMES = (2147483647, 2147483629)
 BASES = (1103515245, 69069069)
 #: A fingerprint has up to twice as many spans from each end, and at least as many in texts of this length.
 SPANS = 16
+#: Cuts lie further apart than this power of four; texts have finer pieces up to about ``PIECES`` of them.
+FINEST, PIECES = 1, 128
+PIECE = np.dtype([("hash", ">u4"), ("size", ">u4")])
 _powers: dict[tuple[int, int], np.ndarray] = {}
 
 
@@ -78,21 +83,89 @@ def _step(size: int) -> int:
     return 1 << max(0, (size // SPANS).bit_length() - 1)
 
 
+def _level(size: int) -> int:
+    """Power of four that cuts a text of this size into fitting pieces."""
+    level = FINEST
+    while size > 2 * PIECES * 4**level:
+        level += 1
+    return level
+
+
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """Lowest of each ``width`` neighbours, a power of two."""
+    step = 1
+    while step < width:
+        values = np.minimum(values[:-step], values[step:])
+        step *= 2
+    return values
+
+
+def cuts(text: str, level: int) -> list[np.ndarray]:
+    """Places whose next 8 characters have the lowest hash within ``4**level`` places, the first of equal ones.
+
+    Those that are lowest among each other within four times the distance follow, and so on up to a single one.
+    """
+    near = 4**level
+    h = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)
+    for step, factor in ((1, 0x9E3779B97F4A7C15), (2, 0xC2B2AE3D27D4EB4F), (4, 0xD6E8FEB86659FD93)):
+        if len(h) <= step:
+            return [np.zeros(0, np.int64)]
+        h = h[:-step] * np.uint64(factor) + h[step:]
+        h ^= h >> np.uint64(29)
+    h = h * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(1)
+    edge = np.full(near, np.iinfo(np.uint64).max)
+    lowest = _lowest(np.concatenate([edge, h, edge]), near)
+    found = [np.flatnonzero((h < lowest[: len(h)]) & (h <= lowest[near + 1 :][: len(h)]))]
+    while len(found[-1]) > 1:
+        near, at = 4 * near, found[-1]
+        rank = np.argsort(np.argsort(h[at], kind="stable"))
+        lower = (rank < rank[:, None]) & (np.abs(at - at[:, None]) <= near)
+        found.append(at[~lower.any(1)])
+    return found
+
+
+def _pieces(text: str, hashes: PrefixHashes) -> list[str]:
+    ends = [np.concatenate([[0], c[c > 0], [hashes.size]]) for c in cuts(text, _level(hashes.size))]
+    start, end = np.concatenate([e[:-1] for e in ends]), np.concatenate([e[1:] for e in ends])
+    found = np.zeros(len(start), PIECE)
+    found["hash"], found["size"] = hashes.spans(start, end) & np.uint64(0xFFFFFFFF), end - start
+    return [part.tobytes().hex() for part in np.split(found, np.cumsum([len(e) - 1 for e in ends])[:-1])]
+
+
 def fingerprint(text: str) -> str:
-    """Length, hash of the whole text, and hashes of its beginnings and ends, in hexadecimal."""
+    """Length, and hashes of the whole text, its beginnings, its ends and its pieces, in hexadecimal.
+
+    Pieces come in several sizes, each about four times the one before, so that texts of
+    different lengths can be compared.
+    """
     hashes = PrefixHashes(text)
     ends = np.arange(_step(hashes.size), hashes.size + 1, _step(hashes.size))
     none = np.zeros(len(ends), np.int64)
     heads, tails = hashes.spans(none, ends), hashes.spans(hashes.size - ends, none + hashes.size)
     short = lambda h: (h & np.uint64(0xFFFFFFFF)).astype(">u4").tobytes().hex()
-    return f"{hashes.size:x}-{hashes.span(0, hashes.size):016x}-{short(heads)}-{short(tails)}"
+    return "-".join([f"{hashes.size:x}", f"{hashes.span(0, hashes.size):016x}", short(heads), short(tails), *_pieces(text, hashes)])
+
+
+def _in_common_pieces(n: int, pieces_a: list[str], m: int, pieces_b: list[str]) -> int:
+    """Code points in pieces that both texts have, each as often as both have it."""
+    level = max(_level(n), _level(m))
+    counted = []
+    for size, pieces in ((n, pieces_a), (m, pieces_b)):
+        at = level - _level(size)
+        # From a single cut on, larger sizes would give the same.
+        own = np.frombuffer(bytes.fromhex(pieces[min(at, len(pieces) - 1)]), ">u8")
+        counted.append(np.unique(own, return_counts=True))
+    (a, times_a), (b, times_b) = counted
+    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    return int((np.minimum(times_a[i], times_b[j]) * (a[i] & np.uint64(0xFFFFFFFF)).astype(np.int64)).sum())
 
 
 def likeness(a: str, b: str) -> float:
-    """Share of the longer text, from 0 to 1, in the common beginning and end of two fingerprints."""
+    """Share of the longer text, from 0 to 1, in common spans: pieces anywhere or, if they hold more, both ends."""
     if a == b:
         return 1.0
     (size_a, _, *ends_a), (size_b, _, *ends_b) = a.split("-"), b.split("-")
+    ends_a, pieces_a, ends_b, pieces_b = ends_a[:2], ends_a[2:], ends_b[:2], ends_b[2:]
     n, m = int(size_a, 16), int(size_b, 16)
     step = max(_step(n), _step(m))
     shared = 0
@@ -106,6 +179,7 @@ def likeness(a: str, b: str) -> float:
             else:
                 high = middle - 1
         shared += low * step
+    shared = max(shared, _in_common_pieces(n, pieces_a, m, pieces_b))
     # Different texts are never wholly alike, even when their common ends overlap.
     return min(shared, max(n, m) - 1, min(n, m)) / max(n, m, 1)
 

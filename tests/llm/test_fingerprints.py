@@ -53,3 +53,16 @@ def test_few_and_odd_rows(spark):
     assert one.edited_sha256 == hashlib.sha256(b"abcdab").hexdigest() and one.near_next == 1
     odd = fingerprint_documents(spark.createDataFrame([(5, "a"), (5, "a"), (None, "b"), (None, None), (7, "c")], kind))
     assert odd.count() == 5
+
+
+def test_likeness_of_copies_that_differ_at_both_ends_or_in_places():
+    rng = random.Random(4)
+    for size in (150, 1000, 1030, 5000, 100_000):
+        text = "".join(rng.choice("abcdefgh ") for _ in range(size))
+        near = lambda other: likeness(fingerprint(text), fingerprint(other))
+        assert near("X" + text[1:-1] + "Y") > (0.5 if size < 1000 else 0.8)
+        assert near("Another title\n" + text + "\nanother footer") > (0.5 if size < 1000 else 0.8)
+        if size >= 1000:
+            places = [0, *(size * i // 6 for i in range(1, 6)), size]
+            assert near("!".join(text[a:b] for a, b in zip(places, places[1:]))) > 0.6
+            assert near("".join(rng.choice("abcdefgh ") for _ in range(size))) < 0.1
