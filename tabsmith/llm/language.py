@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 UNKNOWN = "und"
 PROFILE = 400
-#: Labelled documents of each language, about, that its profile is learned from.
+#: Different labelled texts of each language, about, that its profile is learned from.
 LEARN_FROM = 5000
 
 
@@ -46,13 +46,14 @@ def most_frequent(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def learn_profiles(labelled: DataFrame) -> dict[str, list[int]]:
     """Profiles of all languages in ``lang`` from whole ``text`` values.
 
-    Learns from about ``LEARN_FROM`` documents a language, chosen by a hash of the text,
-    or from all where there are fewer.  The result has at most ``PROFILE`` codes a language.
+    Learns from about ``LEARN_FROM`` different texts a language, chosen by a hash of the
+    text, or from all where there are fewer; copies count once.  The result has at most ``PROFILE`` codes a language.
     """
-    labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(1 << 20)
-    chosen = labelled.join(F.broadcast(sizes), "lang").where(draw < F.lit(LEARN_FROM) / F.col("n")).drop("n")
+    labelled = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("key"))
+    sizes = labelled.select("lang", "key").distinct().groupBy("lang").agg(F.count("*").alias("n"))
+    draw = F.pmod("key", F.lit(1 << 20)) / F.lit(1 << 20)
+    chosen = labelled.join(F.broadcast(sizes), "lang").where(draw < F.lit(LEARN_FROM) / F.col("n"))
+    chosen = chosen.select("lang", "text").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tabsmith.llm import language
 from tabsmith.llm.language import document_languages, grams, learn_profiles, predict_language
 
 
@@ -32,3 +33,10 @@ def test_odd_rows(spark):
     assert got[50].score == 0 and got[53].lang_pred in ("en", "fr")
     assert document_languages(docs.limit(0)).count() == 0
     assert {r.lang_pred for r in predict_language(docs, learn_profiles(docs.limit(0))).collect()} == {"und"}
+
+
+def test_copies_do_not_crowd_out_different_texts(spark, monkeypatch):
+    monkeypatch.setattr(language, "LEARN_FROM", 50)
+    rows = [("en", "zzz")] * 5000 + [("en", f"the cat number {i} is here") for i in range(40)]
+    profile = learn_profiles(spark.createDataFrame(rows, "lang string, text string"))["en"]
+    assert profile.index(ord("t")) < profile.index(ord("z"))
