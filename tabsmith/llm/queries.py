@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .alignment import alignment_digest
 from .fingerprints import fingerprint_documents
 from .language import document_languages
 from .licenses import find_licenses
@@ -11,11 +12,15 @@ from .mixing import mix_sources
 from .ngrams import held_out_scores
 from .packing import pack_documents
 from .repeats import kept_digest
+from .sharding import document_shards
 from .simhash import near_duplicate_groups
+from .spelling import count_words, spelling_variants
 from .tokens import count_tokens, tokenizer_file
 from .vectors import link_vectors
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,3 +75,18 @@ def text_scores_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tokens of every document, and which exceed 2048."""
     return count_tokens(_documents(spark, sf_dir), tokenizer_file(TOKENIZER))
+
+
+def tokenizer_alignment_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every document differently."""
+    return alignment_digest(_documents(spark, sf_dir), tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
+
+
+def shards_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shard and place of every document, in 40 shards of nearly equal bytes."""
+    return document_shards(_documents(spark, sf_dir))
+
+
+def spelling_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Misspelt words of all documents with the form that is written far more often."""
+    return spelling_variants(count_words(_documents(spark, sf_dir)))
