@@ -10,13 +10,14 @@ each word is listed under its rarest grams, one more than an error can change, t
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,15 +49,14 @@ def count_words(docs: DataFrame, letters: int = LETTERS, every: int = 31) -> Dat
     in ``every`` of them, chosen by its text's ``doc_id``, so that the corpus has known
     misspellings; 0 leaves all as they are.
     """
-    runs = regex.compile(rf"[A-Za-zÀ-ÿ]{{{letters},}}+")
-    lower = {i: i + 32 for i in range(ord("A"), ord("Z") + 1)}
+    runs = re.compile(rf"[a-zÀ-ÿ]{{{letters},}}")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter[str] = Counter()
         for batch in batches:
             for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 start = zlib.crc32(f"{'' if key is None else key}:".encode())
-                for word, n in Counter(runs.findall((text or "").translate(lower))).items():
+                for word, n in Counter(runs.findall((text or "").encode().lower().decode())).items():
                     h = zlib.crc32(word.encode(), start) if every else 1
                     if every and h % every == 0:
                         word = word[: h % len(word)] + word[h % len(word) + 1 :]
@@ -104,7 +104,7 @@ def affected(grams: list[str]) -> int:
     for start, gram in enumerate(grams):
         reached[start] += 1
         reached[start + len(gram)] -= 1
-    return int(np.cumsum(reached).max())
+    return max(accumulate(reached))
 
 
 def entries_of(word: str, frequent: dict[str, int]) -> list[tuple[str, int]]:
@@ -120,12 +120,18 @@ def one_letter_apart(short: str, long: str) -> bool:
     return short != long and short[same + (len(short) == len(long)) :] == long[same + 1 :]
 
 
-def _near(words: list[str], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+def _letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The first letters of each word as a row of codes, and all its letters as a set of 64 bits."""
+    sizes = np.array([min(len(w), WIDTH + 1) for w in words])
+    rows = np.zeros((len(words), WIDTH + 1), np.uint8)
+    rows[np.arange(WIDTH + 1) < sizes[:, None]] = np.frombuffer("".join([w[: WIDTH + 1] for w in words]).encode("latin-1"), np.uint8)
+    bits = np.bitwise_or.reduce(np.where(rows > 0, np.uint64(1) << (rows & 63).astype(np.uint64), np.uint64(0)), axis=1)
+    return rows, np.where(sizes > WIDTH, np.uint64(0), bits)
+
+
+def _near(words: list[str], letters: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """Which words ``j`` are one letter apart from words ``i`` that are as long or one shorter."""
     sizes = np.array(list(map(len, words)))
-    wide = np.minimum(sizes, WIDTH + 1)
-    letters = np.zeros((len(words), WIDTH + 1), np.uint8)
-    letters[np.arange(WIDTH + 1) < wide[:, None]] = np.frombuffer("".join([w[: WIDTH + 1] for w in words]).encode("latin-1"), np.uint8)
     near = np.zeros(len(i), bool)
     for at in np.array_split(np.arange(len(i)), len(i) // 100_000 + 1):
         a, b = letters[i[at]], letters[j[at]]
@@ -147,24 +153,31 @@ def _compare_lists(group: pa.Table) -> pa.Table:
     whole = columns[1] == columns[2]
     words = group["word"].combine_chunks().dictionary_encode()
     number, words = words.indices.to_numpy(), words.dictionary.to_pylist()
-    found, at, step = [], np.arange(len(lists)), 0
+    letters, sets = _letters(words)
+    sets = sets[number]
+    found, held, at, step = [], 0, np.arange(len(lists)), 0
     while len(at):
         step += 1
         at = at[at + step < len(lists)]
         at = at[lists[at] == lists[at + step]]
         # Shorter words come first; they are compared with the longer ones only.
         meet = at[own[at + step] & (whole[at] | (part[at] != part[at + step]))]
-        found.append(np.stack([number[meet], number[meet + step]]))
-        if sum(f.shape[1] for f in found) > 1 << 20:
-            found = [_links(words, found)]
-    i, j = _links(words, found) if found else (np.zeros(0, int),) * 2
+        # A wrong letter adds and takes away one letter at most; long words have no set.
+        meet = meet[(np.bitwise_count(sets[meet] ^ sets[meet + step]) <= 2) | (sets[meet] == 0) | (sets[meet + step] == 0)]
+        found.append(number[meet].astype(np.int64) * len(words) + number[meet + step])
+        held += len(meet)
+        if held > 1 << 20:
+            found = [_links(words, letters, found)]
+            held = len(found[0])
+    i, j = np.divmod(_links(words, letters, found) if found else np.zeros(0, np.int64), max(len(words), 1))
     names = pa.array(words, pa.string())
     return pa.table([names.take(pa.array(np.append(i, j))), names.take(pa.array(np.append(j, i)))], ["word", "near"])
 
 
-def _links(words: list[str], pairs: list[np.ndarray]) -> np.ndarray:
-    pairs = np.unique(np.concatenate(pairs, axis=1), axis=1)
-    return pairs[:, _near(words, *pairs)]
+def _links(words: list[str], letters: np.ndarray, pairs: list[np.ndarray]) -> np.ndarray:
+    """The near ones among pairs of words, each written as one number."""
+    pairs = np.unique(np.concatenate(pairs))
+    return pairs[_near(words, letters, *np.divmod(pairs, len(words)))]
 
 
 def near_words(words: DataFrame) -> DataFrame:
