@@ -32,8 +32,10 @@ from .listings import (
 )
 
 SPLIT_SEED = 2023
+VALIDATION_SEED = 2024
 
-# Quick settings used by the jobs; the full-size presets live in operators.models.
+# Quick settings, about as good as more trees on listings; price_model_tuning finds those for
+# other data, and every job takes them.  The full-size presets live in operators.models.
 QUICK_SQUARED = TreeParams(loss="squared", trees=12, rate=0.25, depth=5)
 QUICK_ABSOLUTE = TreeParams(loss="absolute", trees=12, rate=0.25, depth=5)
 # The ensemble fits 18 models, so each is smaller.
@@ -91,12 +93,73 @@ def model_input(df: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> Data
     return assembled.drop(*[f"__in_{c}" for c in features])
 
 
+def without_own_price(train: DataFrame) -> DataFrame:
+    """Category statistics of training rows as if each row were not among the rows they come from.
+
+    Otherwise the mean of a rare category gives away a row's own price: the model would learn
+    to trust it, and err on new listings.  A row alone in its category gets what an unknown
+    category has.
+    """
+    changed = {}
+    for key in LISTING_FEATURE_KEYS:
+        n, mean = F.col(f"{key}_count"), F.col(f"{key}_target_mean")
+        changed[f"{key}_target_mean"] = F.when(n > 1, (mean * n - F.col("label")) / (n - 1))
+        changed[f"{key}_count"] = F.when(n > 1, n - 1)
+    return train.withColumns(changed)
+
+
 def _predict(model: GBTRegressionModel, df: DataFrame, out: str) -> DataFrame:
     """Log-space prediction of ``model`` on ``df`` into column ``out``; drops the feature vector."""
     scored = model.transform(model_input(df))
     return scored.withColumnRenamed("prediction", out).drop("features")
 
 
+# --- settings by validation error -------------------------------------------------
+
+CANDIDATES = [TreeParams(trees=64, rate=rate, depth=depth) for depth in (3, 8) for rate in (0.1, 0.3)]
+
+
+def _validated(rows: DataFrame, candidates: Sequence[TreeParams], path: str) -> tuple[list[models.Fitted], DataFrame]:
+    """Fit candidates on 80% of the ids of ``rows`` and stop them by the others; also returns the statistics used."""
+    parts = derived_features(splits.holdout_split(rows, "id", 0.8, VALIDATION_SEED, out="__part"))
+    state = fitted_listing_statistics(parts.where(F.col("__part") == "train"), path)
+    held_out = F.col("__part") == "valid"
+    known = apply_listing_statistics(parts, state)
+    known = without_own_price(known.where(~held_out)).unionByName(known.where(held_out))
+    ready = model_input(known).withColumn("__valid", held_out)
+    return models.fit_until_best(ready, candidates, "__valid"), state
+
+
+def price_model_tuning(listings: DataFrame, out: str, candidates: Sequence[TreeParams] = CANDIDATES) -> DataFrame:
+    """Choose the settings of the price model by its error on validation listings.
+
+    A fifth of the ids is kept for the test.  Every candidate trains on most of the other
+    ids until more trees no longer help on the rest of them.  The one with the lowest error
+    there is chosen and tested.  Errors are mean absolute errors in log space.
+
+    Returns ``depth, learning_rate, trees, valid_mae, chosen, test_mae`` per candidate, and
+    saves the chosen model, its settings and its category statistics below ``out``.
+    """
+    split = splits.holdout_split(listings, "id", 0.8, SPLIT_SEED)
+    fitted, state = _validated(split.where(F.col("split") == "train"), candidates, f"{out}/category_statistics")
+    chosen = min(range(len(fitted)), key=lambda i: (fitted[i].valid_mae, i))
+    save_model(fitted[chosen].model, f"{out}/model")
+    test = derived_features(split.where(F.col("split") == "valid"))
+    scored = _predict(fitted[chosen].model, apply_listing_statistics(test, state), "__p")
+    test_mae = scored.agg(F.avg(F.abs(F.col("__p") - F.col("label")))).first()[0]
+    rows = [
+        (f.params.depth, f.params.rate, f.trees, f.valid_mae, i == chosen, test_mae if i == chosen else None)
+        for i, f in enumerate(fitted)
+    ]
+    schema = "depth int, learning_rate double, trees int, valid_mae double, chosen boolean, test_mae double"
+    return materialize(listings.sparkSession.createDataFrame(rows, schema).coalesce(1), f"{out}/settings")
+
+
+def price_model_tuning_job(spark: SparkSession, folder: str, candidates: Sequence[TreeParams] = CANDIDATES) -> DataFrame:
+    """Error of each candidate setting of the price model, and the test error of the best one."""
+    return price_model_tuning(read_table(spark, folder, "listings"), run_dir(spark, "price_model_tuning"), candidates)
+
+
 # --- holdout -------------------------------------------------------------------
 
 
@@ -116,7 +179,7 @@ def price_holdout(
     score = derived_features(scoring.withColumn("target", F.lit(None).cast("double")))
     state = fitted_listing_statistics(train, f"{out}/category_statistics")
 
-    model = models.fit_gbt(model_input(apply_listing_statistics(train, state)), params)
+    model = models.fit_gbt(model_input(without_own_price(apply_listing_statistics(train, state))), params)
     save_model(model, f"{out}/model")
 
     v = _predict(model, apply_listing_statistics(valid, state), "__p").select(
@@ -135,10 +198,10 @@ def price_holdout(
     return result.select("id", "set", "prediction", "target")
 
 
-def price_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
+def price_holdout_job(spark: SparkSession, folder: str, params: TreeParams = QUICK_SQUARED) -> DataFrame:
     """80/20 holdout price model over the listings, pricing the scoring listings."""
     return price_holdout(
-        read_table(spark, folder, "listings"), read_table(spark, folder, "scoring_listings"), run_dir(spark, "price_holdout")
+        read_table(spark, folder, "listings"), read_table(spark, folder, "scoring_listings"), run_dir(spark, "price_holdout"), params
     )
 
 
@@ -187,7 +250,7 @@ def _fit_fold_models(
     feats = _features(extra_measure)
 
     def build(df: DataFrame, f: int) -> DataFrame:
-        return model_input(_with_fold_stats(df.where(F.col(fold) != f), state, f, extra_measure), feats)
+        return model_input(without_own_price(_with_fold_stats(df.where(F.col(fold) != f), state, f, extra_measure)), feats)
 
     return models.fit_per_fold(train, folds, build, params)
 
@@ -258,10 +321,10 @@ def price_kfold(
     return result
 
 
-def price_kfold_job(spark: SparkSession, folder: str) -> DataFrame:
+def price_kfold_job(spark: SparkSession, folder: str, params: TreeParams = QUICK_SQUARED) -> DataFrame:
     """5-fold cross-validated price model; scoring rows get the mean of the fold models."""
     return price_kfold(
-        read_table(spark, folder, "listings"), read_table(spark, folder, "scoring_listings"), run_dir(spark, "price_kfold")
+        read_table(spark, folder, "listings"), read_table(spark, folder, "scoring_listings"), run_dir(spark, "price_kfold"), params=params
     )
 
 
@@ -290,9 +353,9 @@ def price_error_segments(listings: DataFrame, out: str, k: int = 5, params: Tree
     )
 
 
-def price_error_segments_job(spark: SparkSession, folder: str) -> DataFrame:
+def price_error_segments_job(spark: SparkSession, folder: str, params: TreeParams = QUICK_SQUARED) -> DataFrame:
     """Where the price model errs: errors per area and room type beside those of a plain average."""
-    return price_error_segments(read_table(spark, folder, "listings"), run_dir(spark, "price_error_segments"))
+    return price_error_segments(read_table(spark, folder, "listings"), run_dir(spark, "price_error_segments"), params=params)
 
 
 ENSEMBLE_MODELS = {"squared": ENSEMBLE_SQUARED, "absolute": ENSEMBLE_ABSOLUTE, "sampled": ENSEMBLE_SAMPLED}
@@ -340,10 +403,10 @@ def price_ensemble(
     return result
 
 
-def price_ensemble_job(spark: SparkSession, folder: str) -> DataFrame:
+def price_ensemble_job(spark: SparkSession, folder: str, model_params: dict[str, TreeParams] | None = None) -> DataFrame:
     """Blend of 3 tree model types x 6 contiguous folds, averaged in log space."""
     return price_ensemble(
-        read_table(spark, folder, "listings"), read_table(spark, folder, "scoring_listings"), run_dir(spark, "price_ensemble")
+        read_table(spark, folder, "listings"), read_table(spark, folder, "scoring_listings"), run_dir(spark, "price_ensemble"), model_params=model_params
     )
 
 
@@ -354,7 +417,7 @@ def fit_price_model(listings: DataFrame, out: str, params: TreeParams = QUICK_SQ
     """Fit statistics and a model on all listings; returns (statistics path, model path)."""
     train = derived_features(listings)
     state = fitted_listing_statistics(train, f"{out}/category_statistics")
-    model = models.fit_gbt(model_input(apply_listing_statistics(train, state)), params)
+    model = models.fit_gbt(model_input(without_own_price(apply_listing_statistics(train, state))), params)
     save_model(model, f"{out}/model")
     return f"{out}/category_statistics", f"{out}/model"
 
@@ -367,10 +430,10 @@ def score_listings(scoring: DataFrame, state_path: str, model_path: str) -> Data
     return _predict(model, rows, "__p").select("id", numeric.restore_target("__p").alias("target"))
 
 
-def price_batch_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
+def price_batch_scoring_job(spark: SparkSession, folder: str, params: TreeParams = QUICK_SQUARED) -> DataFrame:
     """Fit and save statistics and a model on all listings, then price the scoring listings from the saved copies."""
     out = run_dir(spark, "price_batch_scoring")
-    state_path, model_path = fit_price_model(read_table(spark, folder, "listings"), out)
+    state_path, model_path = fit_price_model(read_table(spark, folder, "listings"), out, params)
     priced = score_listings(read_table(spark, folder, "scoring_listings"), state_path, model_path)
     write_csv(priced, f"{out}/predictions")
     return read_csv(spark, f"{out}/predictions", "id bigint, target double")
@@ -402,21 +465,21 @@ def _single_model(spark: SparkSession, folder: str, params: TreeParams, name: st
     return data, model, path
 
 
-def gbt_squared_job(spark: SparkSession, folder: str) -> DataFrame:
+def gbt_squared_job(spark: SparkSession, folder: str, params: TreeParams = QUICK_SQUARED) -> DataFrame:
     """Boosted trees on squared error over the assembled listing features; log-space predictions."""
-    data, model, _ = _single_model(spark, folder, QUICK_SQUARED, "gbt_squared")
+    data, model, _ = _single_model(spark, folder, params, "gbt_squared")
     return model.transform(data).select("id", "prediction")
 
 
-def gbt_absolute_job(spark: SparkSession, folder: str) -> DataFrame:
+def gbt_absolute_job(spark: SparkSession, folder: str, params: TreeParams = QUICK_ABSOLUTE) -> DataFrame:
     """Boosted trees on absolute error over the assembled listing features; log-space predictions."""
-    data, model, _ = _single_model(spark, folder, QUICK_ABSOLUTE, "gbt_absolute")
+    data, model, _ = _single_model(spark, folder, params, "gbt_absolute")
     return model.transform(data).select("id", "prediction")
 
 
-def feature_importance_job(spark: SparkSession, folder: str) -> DataFrame:
+def feature_importance_job(spark: SparkSession, folder: str, params: TreeParams = QUICK_SQUARED) -> DataFrame:
     """Split counts and gain importance of the squared-error tree model's features."""
-    _, model, path = _single_model(spark, folder, QUICK_SQUARED, "feature_importance")
+    _, model, path = _single_model(spark, folder, params, "feature_importance")
     return models.feature_importance(model, path, ASSEMBLED_FEATURES)
 
 
