@@ -3,10 +3,10 @@
 Group statistics are computed with a grouped aggregate (partial aggregation
 before the shuffle, so a hot group is pre-combined) and attached with a left
 join; no window sends a whole large group to one task, and exact medians
-come from ``quantiles.exact_quantiles`` rather than a one-buffer aggregate.  Directional fills are
-the exception: they need each series in order, and a series is one row per
-entity and day after collapsing copies, so its length is bounded by the
-calendar span rather than by the table size.
+come from ``quantiles.exact_quantiles`` rather than a one-buffer aggregate.
+Directional fills cut each series into ranges of its order, fill these side by
+side and carry the last value of a range on to the next ones, so a series with
+most of all rows spreads over tasks too.
 
 Rows whose group key is NULL pass through unchanged.
 """
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampType
 
 from .quantiles import exact_quantiles
 
@@ -95,11 +95,51 @@ def fill_zero(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), zero_of(df, c)) for c in columns})
 
 
+def _place(df: DataFrame, order: str) -> Column | None:
+    """``order`` as a number that keeps its order, or None for other types."""
+    kind, column = df.schema[order].dataType, F.col(order)
+    if isinstance(kind, DateType):
+        return F.unix_date(column).cast("double")
+    if isinstance(kind, TimestampType):
+        return F.unix_micros(column).cast("double")
+    return column.cast("double") if isinstance(kind, NumericType) else None
+
+
+def _range_of(df: DataFrame, order: str, forward: bool) -> Column:
+    """Number of the range in which a row's ``order`` lies; ranges follow the direction of the fill."""
+    place = _place(df, order)
+    if place is None:
+        return F.lit(0)
+    known = place.isNotNull() & ~F.isnan(place)
+    low, high = df.select(F.when(known, place).alias("x")).agg(F.min("x"), F.max("x")).first()
+    if low is None or not 0 < high - low < float("inf"):
+        ranges = F.lit(0)
+    else:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        ranges = F.floor((place - low) / (high - low) * (parts - 1)).cast("int")
+    # Sorting puts NULL before and NaN behind all numbers.
+    number = F.when(place.isNull(), -1).when(F.isnan(place), 1 << 30).otherwise(ranges)
+    return number if forward else -number
+
+
 def _directional(df: DataFrame, group: str, order: str, column: str, out: str, forward: bool) -> DataFrame:
+    """Fill each range of a series by itself, then with the last value of the ranges before it."""
     o = F.col(order).asc() if forward else F.col(order).desc()
-    w = Window.partitionBy(group).orderBy(o).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = F.last(F.col(column), ignorenulls=True).over(w)
-    return df.withColumn(out, F.when(F.col(group).isNull(), F.col(column)).otherwise(filled))
+    rows = df.withColumn("__range", _range_of(df, order, forward))
+    w = Window.partitionBy(group, "__range").orderBy(o).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = rows.withColumn("__filled", F.last(F.col(column), ignorenulls=True).over(w))
+    latest = F.max_by if forward else F.min_by
+    # A struct also orders rows without a value of ``order``.
+    ends = rows.where(F.col(column).isNotNull() & F.col(group).isNotNull()).groupBy(group, "__range")
+    ends = ends.agg(latest(F.col(column), F.struct(order)).alias("__end"))
+    every = rows.where(F.col(group).isNotNull()).select(group, "__range").distinct().join(ends, [group, "__range"], "left")
+    before = Window.partitionBy(group).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = every.select(
+        F.col(group).alias("__of"), F.col("__range").alias("__in"), F.last("__end", ignorenulls=True).over(before).alias("__carried")
+    )
+    joined = filled.join(carried, (F.col(group) == F.col("__of")) & (F.col("__range") == F.col("__in")), "left")
+    value = F.when(F.col(group).isNull(), F.col(column)).otherwise(F.coalesce("__filled", "__carried"))
+    return joined.withColumn(out, value).drop("__range", "__filled", "__of", "__in", "__carried")
 
 
 def fill_forward(df: DataFrame, group: str, order: str, column: str, out: str | None = None) -> DataFrame:
