@@ -255,10 +255,11 @@ def score_with(df: DataFrame, weights: list[float]) -> DataFrame:
 
 
 def _scorer_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Smoothed pairs (3 negatives per text) over the training part of a 90/10 stratified split."""
-    texts = labelled_texts(spark, folder)
-    texts = texts.where(vectors.norm("embedding") > 0)
-    train = splits.stratified_split(texts, "text_id", "rule_id", 0.1, PAIR_SEED).where(F.col("split") == "train")
+    """Smoothed pairs (3 negatives per text) over the training part of a 90/10 stratified split.
+
+    A text whose vector is all zero stays: it has no cosine, and any weights score it 0.
+    """
+    train = splits.stratified_split(labelled_texts(spark, folder), "text_id", "rule_id", 0.1, PAIR_SEED).where(F.col("split") == "train")
     rules = _t(spark, folder, "rules")
     matched = matching.join_rules(train.select("text_id", "text", "rule_id"), rules, "inner")
     p = pairs.training_pairs(matched, rules, NEGATIVES, PAIR_SEED, smooth=True)
