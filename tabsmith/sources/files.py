@@ -54,17 +54,6 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
 
 
-def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read every headed CSV file below ``path`` with an explicit schema.
-
-    Quoted text may hold commas, line breaks and doubled quotes, and a backslash is an
-    ordinary character.  An empty field is NULL, quoted or not.
-    """
-    options = {"multiLine": "true", "recursiveFileLookup": "true", "emptyValue": "", "nullValue": ""}
-    df = spark.read.options(**_CSV_OPTIONS, **options).schema(schema).csv(path)
-    return df.replace("", None)
-
-
 def save_state(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Save fitted state (statistics, vocabularies, scalers) as a Parquet table."""
     w = df.write.mode("errorifexists")
