@@ -9,20 +9,21 @@ Two physical strategies, chosen by the catalogue's checked size:
 * Broadcast: when the rule matrix (rules x dims x 8 bytes) is at most
   ``max_broadcast_bytes`` it is shipped once to every executor and each Arrow
   batch of texts is multiplied by it in ``mapInPandas``.  No shuffle at all.
-* Block join: beyond that bound nothing goes through the driver.  Distinct
-  text vectors (pre-aggregated map-side, so exact copies of one vector shrink
-  to one row per task before the shuffle) are hashed into text blocks, rules
-  into rule blocks, and every (text block, rule block) cell is scored by a
-  co-grouped pandas UDF that reads at most one block of each side.  Per-block
-  winners are reduced per distinct vector, and the answer is joined back to
-  every text row; a hot vector shared by many rows is a skewed join key that
-  adaptive execution splits.
+* Blocks: beyond that bound nothing whole goes through the driver.  Distinct text
+  vectors (pre-aggregated map-side, so exact copies of one vector shrink to one
+  row per task before the shuffle) meet blocks of rules in a co-grouped pandas
+  UDF that reads at most one block of each side, and the answer is joined back
+  to every text row.  When every pair is wanted, every block of texts meets
+  every block of rules.  When only the best rule is wanted, rules lie in blocks
+  by their angle to the nearest of a few pivots, and a text skips each block
+  that the triangle inequality shows to be further away than a rule it has met.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
+log = logging.getLogger("tabsmith")
+
 DEFAULT_THRESHOLD = 0.80
 
 # Largest rule matrix (rules x dims x 8 bytes) that is broadcast whole.
@@ -47,6 +52,16 @@ NEARLY_BEST = 1e-9
 # Texts multiplied by a rule matrix at a time, bounding the cosine matrix.
 CHUNK = 1_024
 
+# Most rules that serve as pivots, and rings of equal width around each pivot.
+PIVOTS = 1_024
+RINGS = 8
+
+# Bounds between texts and blocks of rules that a task holds at a time.
+BOUNDS = 1 << 20
+
+# Angles and cosines that bounds are widened by, far above their rounding errors.
+SLACK = 1e-6
+
 # Seed of the second vector hash; with xxhash64's own seed it gives a 128-bit
 # identity for distinct vectors.
 SECOND_HASH_SEED = 1
@@ -174,6 +189,12 @@ def _with_vector_id(df: DataFrame, vector: str) -> DataFrame:
     )
 
 
+def _distinct_vectors(texts: DataFrame, vector: str) -> DataFrame:
+    """Each distinct text vector once, as ``__tv``, with its hashes."""
+    ids = _with_vector_id(texts.select(vector), vector).where(F.col("__h1").isNotNull())
+    return ids.groupBy("__h1", "__h2").agg(F.first(vector).alias("__tv"))
+
+
 def _blocks(texts: DataFrame, rules: DataFrame, vector: str, rule_vector: str, n_rules: int, text_block: int, rule_block: int):
     """Replicate distinct text vectors over rule blocks and rules over text blocks.
 
@@ -184,13 +205,7 @@ def _blocks(texts: DataFrame, rules: DataFrame, vector: str, rule_vector: str, n
     n_texts = texts.count()
     t_blocks = max(1, -(-n_texts // text_block))
     r_blocks = max(1, -(-n_rules // rule_block))
-    uniq = (
-        _with_vector_id(texts.select(vector), vector)
-        .where(F.col("__h1").isNotNull())
-        .groupBy("__h1", "__h2")
-        .agg(F.first(vector).alias("__tv"))
-    )
-    t_side = uniq.withColumn("__tb", F.pmod(F.col("__h1"), F.lit(t_blocks))).withColumn(
+    t_side = _distinct_vectors(texts, vector).withColumn("__tb", F.pmod(F.col("__h1"), F.lit(t_blocks))).withColumn(
         "__rb", F.explode(F.sequence(F.lit(0), F.lit(r_blocks - 1)))
     )
     r_side = (
@@ -247,11 +262,137 @@ def _cells(t_side: DataFrame, r_side: DataFrame, fn, schema: str) -> DataFrame:
     return t_side.groupBy(*keys).cogroup(r_side.groupBy(*keys)).applyInPandas(fn, schema)
 
 
-def _block_best(src, rules, key, vector, rule_vector, n_rules, text_block, rule_block, tie) -> DataFrame:
-    t_side, r_side = _blocks(src, rules, vector, rule_vector, n_rules, text_block, rule_block)
-    cells = _cells(t_side, r_side, lambda t, r: _cell_best(t, r, tie), "__h1 bigint, __h2 bigint, best_order bigint, similarity double")
-    # One entry for each rule block.
-    best = cells.groupBy("__h1", "__h2").agg(
+# --- best rule by pivots ---------------------------------------------------------------------
+
+
+def _angles(mat: np.ndarray, norms: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Angles between vectors that are not zero and unit pivots."""
+    return np.arccos(np.clip((mat / norms[:, None]) @ pivots.T, -1.0, 1.0))
+
+
+@dataclass
+class RuleBlocks:
+    """Rules in blocks around pivots.
+
+    ``rules`` has ``__order``, ``__rv`` and ``__rb``, the number of the block.  Rules of block ``i``
+    lie nearest to pivot ``pivot[i]``, at angles from ``low[i]`` to ``high[i]``, and number ``size[i]``.
+    """
+
+    rules: DataFrame
+    pivots: np.ndarray
+    pivot: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    size: np.ndarray
+
+    def least_angles(self, angles: np.ndarray) -> np.ndarray:
+        """For texts at these angles to all pivots, the least angle that a rule of each block can have.
+
+        A rule is at least as far from the text as their angles to the pivot differ.  As it is
+        no nearer to the text's own pivot than to its own, it is also at least half as
+        far as the text's angles to the two pivots differ.
+        """
+        own = angles[:, self.pivot]
+        ring = np.maximum(self.low - own, own - self.high)
+        return np.maximum(np.maximum(ring, (own - angles.min(axis=1, keepdims=True)) / 2) - SLACK, 0.0)
+
+
+def _rule_blocks(rules: DataFrame, vector: str, n_rules: int, rule_block: int) -> RuleBlocks | None:
+    """Put rules into blocks of about ``rule_block`` at most; None if no rule has a vector other than zero.
+
+    The driver holds the pivots and some numbers for each block.
+    """
+    usable = rules.select(F.col("rule_order").alias("__order"), F.col(vector).alias("__rv"))
+    usable = usable.where(F.exists("__rv", lambda v: v != 0))
+    chosen = usable.orderBy(F.xxhash64("__order"), "__order").limit(min(PIVOTS, int(np.ceil(np.sqrt(n_rules))))).toPandas()
+    if chosen.empty:
+        return None
+    pivots, norms = _matrix(chosen["__rv"])
+    pivots /= norms[:, None]
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            angles = _angles(*_matrix(pdf["__rv"]), pivots)
+            yield pdf.assign(pivot=angles.argmin(axis=1), angle=angles.min(axis=1))
+
+    placed = usable.mapInPandas(place, "__order bigint, __rv array<double>, pivot int, angle double")
+    placed = cut_lineage(placed.withColumn("ring", F.floor(F.col("angle") * (RINGS / np.pi)).cast("int")))
+    # A full ring is dealt over several blocks; at most PIVOTS * RINGS rings exist.
+    rings = placed.groupBy("pivot", "ring").agg(F.ceil(F.count("*") / rule_block).alias("parts"))
+    dealt = placed.join(F.broadcast(rings), ["pivot", "ring"]).withColumn("part", F.pmod(F.xxhash64("__order"), "parts"))
+    blocks = dealt.groupBy("pivot", "ring", "part").agg(F.count("*").alias("size"), F.min("angle").alias("low"), F.max("angle").alias("high"))
+    blocks = blocks.toPandas()
+    numbers = blocks[["pivot", "ring", "part"]].assign(__rb=np.arange(len(blocks)))
+    dealt = dealt.join(F.broadcast(rules.sparkSession.createDataFrame(numbers)), ["pivot", "ring", "part"])
+    return RuleBlocks(dealt.select("__order", "__rv", "__rb"), pivots, *(blocks[c].to_numpy() for c in ("pivot", "low", "high", "size")))
+
+
+def _with_bounds(blocks: RuleBlocks, fn):
+    """Run ``fn(texts, angles to all pivots, least angles to all blocks)`` on a few texts at a time."""
+    near = (blocks.pivots, blocks.pivot, blocks.low, blocks.high, blocks.size)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index = RuleBlocks(None, *near)
+        rows = max(1, BOUNDS // len(index.pivot))
+        for pdf in batches:
+            for start in range(0, len(pdf), rows):
+                part = pdf.iloc[start : start + rows]
+                angles = _angles(*_matrix(part["__tv"]), index.pivots)
+                yield from fn(part, angles[:, index.pivot], index.least_angles(angles))
+
+    return run
+
+
+def _likeliest(texts: DataFrame, blocks: RuleBlocks) -> DataFrame:
+    """Add ``__rb``, the block that each text meets first."""
+
+    def choose(part: pd.DataFrame, own: np.ndarray, least: np.ndarray) -> Iterator[pd.DataFrame]:
+        # Among blocks that may hold an equal vector, the one with the nearest pivot.
+        yield part.assign(__rb=(least + SLACK * own).argmin(axis=1))
+
+    return texts.mapInPandas(_with_bounds(blocks, choose), "__h1 bigint, __h2 bigint, __tv array<double>, __rb bigint")
+
+
+def _possible(texts: DataFrame, blocks: RuleBlocks, tie: float) -> DataFrame:
+    """All blocks but ``__rb`` that may hold a rule whose cosine is not below ``met``."""
+
+    def choose(part: pd.DataFrame, own: np.ndarray, least: np.ndarray) -> Iterator[pd.DataFrame]:
+        wanted = np.cos(least) >= part["met"].to_numpy()[:, None] - tie - SLACK
+        wanted[np.arange(len(part)), part["__rb"].to_numpy()] = False
+        text, block = np.nonzero(wanted)
+        for i in range(0, len(text), CHUNK):
+            yield part.iloc[text[i : i + CHUNK]][["__h1", "__h2", "__tv"]].assign(__rb=block[i : i + CHUNK])
+
+    return texts.mapInPandas(_with_bounds(blocks, choose), "__h1 bigint, __h2 bigint, __tv array<double>, __rb bigint")
+
+
+def _meet(visits: DataFrame, blocks: RuleBlocks, text_block: int, tie: float) -> tuple[DataFrame, float]:
+    """Best rule of each visited block for each text, and the number of pairs compared."""
+    counts = visits.groupBy("__rb").agg(F.count("*").alias("n"))
+    # One row for each block of rules.
+    seen = counts.toPandas()
+    compared = float((seen["n"] * blocks.size[seen["__rb"].to_numpy(dtype=int)]).sum())
+    parts = counts.select("__rb", F.ceil(F.col("n") / text_block).alias("parts"))
+    t_side = visits.join(parts, "__rb").withColumn("__tb", F.pmod("__h1", "parts")).drop("parts")
+    r_side = blocks.rules.join(parts, "__rb").withColumn("__tb", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))).drop("parts")
+    schema = "__h1 bigint, __h2 bigint, best_order bigint, similarity double"
+    return cut_lineage(_cells(t_side, r_side, lambda t, r: _cell_best(t, r, tie), schema)), compared
+
+
+def _pivot_best(src, idx: RuleIndex, key, vector, text_block, rule_block, tie) -> DataFrame:
+    """Best rule of every text: meet the likeliest block first, then those that it cannot rule out."""
+    if rule_block not in idx.blocks:
+        idx.blocks[rule_block] = _rule_blocks(idx.rules, idx.vector, idx.n_rules, rule_block)
+    blocks = idx.blocks[rule_block]
+    if blocks is None:
+        return src.select(key, F.lit(None).cast("bigint").alias("best_order"), F.lit(None).cast("double").alias("similarity"))
+    texts = cut_lineage(_likeliest(_distinct_vectors(src, vector).where(F.exists("__tv", lambda v: v != 0)), blocks))
+    first, compared = _meet(texts, blocks, text_block, tie)
+    met = texts.join(first.select("__h1", "__h2", F.col("similarity").alias("met")), ["__h1", "__h2"])
+    others, more = _meet(cut_lineage(_possible(met, blocks, tie)), blocks, text_block, tie)
+    log.info("best rule: compared %.4f of all pairs of a text and a rule", (compared + more) / max(texts.count() * blocks.size.sum(), 1))
+    # One entry for each block that was met.
+    best = first.union(others).groupBy("__h1", "__h2").agg(
         F.max("similarity").alias("similarity"), F.collect_list(F.struct("best_order", "similarity")).alias("__of")
     )
     tied = F.filter("__of", lambda b: b["similarity"] >= F.col("similarity") - F.lit(tie))
@@ -274,6 +415,7 @@ def _block_pairs(src, rules, key, vector, rule_vector, n_rules, text_block, rule
 class RuleIndex:
     """A rule catalogue prepared for matching: its checked size and, when the
     matrix fits the broadcast budget, the broadcast (orders, matrix, norms).
+    Larger catalogues get their ``blocks``, by size, at the first search.
 
     Preparing once lets a long-running caller (the streaming matcher) reuse one
     broadcast for every micro-batch instead of shipping the catalogue again.
@@ -283,9 +425,10 @@ class RuleIndex:
     vector: str
     n_rules: int
     shipped: Broadcast | None
+    blocks: dict[int, RuleBlocks | None] = field(default_factory=dict)
 
     def release(self) -> None:
-        """Drop the broadcast copies on the executors (a no-op for the block join)."""
+        """Drop the broadcast copies on the executors (a no-op for larger catalogues)."""
         if self.shipped is not None:
             self.shipped.unpersist()
 
@@ -313,7 +456,8 @@ def best_rule(
     ties, which cosines at most ``tie`` apart count as) and ``similarity``.  NULL or zero vectors give NULLs.  Every row is kept.
 
     ``rules`` needs ``rule_order`` and ``rule_vector``.  The rule matrix is
-    broadcast when it fits ``max_broadcast_bytes``; otherwise the block join runs.
+    broadcast when it fits ``max_broadcast_bytes``; otherwise texts meet only the blocks of
+    rules that may hold their best one, and the share of pairs compared is logged.
     A prepared ``index`` (from :func:`index_rules`) replaces ``rules``.
     """
     src = texts.select(key, vector)
@@ -321,7 +465,7 @@ def best_rule(
     idx = index or index_rules(rules, rule_vector, max_broadcast_bytes)
     if idx.shipped is not None:
         return src.mapInPandas(_broadcast_best_kernel(key, vector, idx.shipped, tie), schema)
-    return _block_best(src, idx.rules, key, vector, idx.vector, idx.n_rules, text_block, rule_block, tie)
+    return _pivot_best(src, idx, key, vector, text_block, rule_block, tie)
 
 
 def similarity_pairs(

@@ -141,3 +141,21 @@ def test_prepared_index_is_reused(spark):
     blocked = matching.index_rules(rules, max_broadcast_bytes=0)
     assert blocked.shipped is None
     same(collected_best(matching.best_rule(texts, rules, index=blocked, text_block=3, rule_block=2)), want)
+
+
+@pytest.mark.parametrize("spread, most", [(0.2, 0.1), (None, 0.35)], ids=["related_rules", "unrelated_rules"])
+def test_pivots_rule_out_most_pairs(spark, caplog, spread, most):
+    """Texts near their rule meet few others, and the answer is that of all pairs."""
+    rng = np.random.default_rng(5)
+    rules = rng.normal(size=(1500, 16))
+    if spread:
+        rules = rules[rng.integers(0, 40, 1500)] + rng.normal(size=(1500, 16)) * spread
+    rules[700:] = rules[rng.integers(0, 700, 800)]  # most rules have an equal one
+    texts = rules[rng.integers(0, 1500, 400)] * 3 + rng.normal(size=(400, 16)) * 0.3
+    r = spark.createDataFrame([(i, f"r{i}", v) for i, v in enumerate(rules.tolist())], RULE_SCHEMA.replace("float", "double"))
+    t = spark.createDataFrame(list(enumerate(texts.tolist())), TEXT_SCHEMA.replace("float", "double"))
+    with caplog.at_level("INFO", logger="tabsmith"):
+        got = collected_best(matching.best_rule(t, r, max_broadcast_bytes=0, text_block=50, rule_block=20))
+    same(got, collected_best(matching.best_rule(t, r)))
+    share = next(x.args[0] for x in caplog.records if x.getMessage().startswith("best rule"))
+    assert 0 < share < most
