@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import strip_space
-from ..operators import embedding, matching
-from ..sources.files import write_rule_predictions
+from ..operators import embedding, matching, metrics, splits, wording
+from ..sources.files import write_rule_predictions, write_rule_validation
 from ..sources.tables import read_table
 from .common import materialize, report, run_dir
-from .rules import THRESHOLD, _best_sql, labelled_texts
+from .rules import PAIR_SEED, THRESHOLD, _best_sql, labelled_texts
 
 #: Cosines of vectors that a caller's encoder makes count as equal when they are this close.
 SAME_COSINE = 1e-9
@@ -99,6 +99,36 @@ def encode_and_match(texts: DataFrame, rules: DataFrame, make_encoder: Callable,
     return result
 
 
+def text_matcher_training_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn to match wordings to rules from 90% of the labelled texts, test it on the rest, and match the incoming texts.
+
+    Saves the learned matcher, a validation and a prediction file, and reports the share of
+    held-out texts matched right and the F1 with abstention.
+    """
+    out = run_dir(spark, "text_matcher_training")
+    utterances, rules, incoming = (read_table(spark, folder, t) for t in ("utterances", "rules", "new_texts"))
+    labelled = utterances.join(rules.select("rule_id"), "rule_id", "left_semi").select("text_id", "text", "rule_id")
+    split = materialize(splits.stratified_split(labelled, "text_id", "rule_id", 0.1, PAIR_SEED), f"{out}/split")
+    model = wording.fit_wording(split.where("split = 'train'"), rules, f"{out}/matcher")
+
+    def matched(texts: DataFrame, name: str) -> DataFrame:
+        found = wording.match_wording(spark, model, texts, rules, THRESHOLD)
+        rows = texts.join(found.withColumnRenamed("found", "predict_rule_id"), "text_id")
+        return rows.select("text_id", "text", F.lit(name).alias("set"), "rule_id", "similarity", "predict_rule_id")
+
+    held = matched(split.where("split = 'test'"), "valid")
+    scored = matched(incoming.withColumn("rule_id", F.lit(None).cast("string")), "score")
+    result = materialize(held.unionByName(scored), f"{out}/matches")
+    valid = result.where("set = 'valid'")
+    report(metrics.abstention_f1(valid, "predict_rule_id", "rule_id"), f"{out}/abstention_f1", "text matcher F1 with abstention")
+    share = F.avg((F.coalesce("predict_rule_id", F.lit("-1")) == F.col("rule_id")).cast("double")).alias("matched_right")
+    report(valid.agg(share), f"{out}/matched_right", "text matcher share matched right")
+    write_rule_validation(valid.select("text_id", "text", "rule_id", "predict_rule_id"), f"{out}/validation")
+    predicted = result.where("set = 'score'").select("text_id", "text", F.col("predict_rule_id").alias("rule_id"))
+    write_rule_predictions(predicted, f"{out}/predictions")
+    return result.select("text_id", "set", "rule_id", "similarity", "predict_rule_id")
+
+
 # --- reference SQL (DuckDB dialect) ---------------------------------------------------------
 
 LABELLED_TEXT_CLEAN_SQL = """
