@@ -63,8 +63,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents into sequences of 4096 tokens."""
-    return pack_documents(docs, tokenizer_file(TOKENIZER))
+    """Place the documents into sequences of 4096 tokens, each of one language."""
+    return pack_documents(docs, tokenizer_file(TOKENIZER), apart="lang")
 
 
 STAGES = [

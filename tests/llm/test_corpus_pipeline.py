@@ -46,3 +46,17 @@ def test_unlabelled_corpus_is_kept(spark, sf0001):
     kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(junk, allowMissingColumns=True), "")
     lettered = {r.doc_id for r in docs.collect() if any(c.isalpha() for c in r.text or "")}
     assert lettered and {r.doc_id for r in kept.collect()} == lettered
+
+
+def test_found_languages_decide_the_sequences(spark, sf0001):
+    docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).limit(0)
+    # Texts made up for this test; the last two have no language yet.
+    english, german = "the weather is nice and the children play there", "das Wetter ist schön und die Kinder spielen dort"
+    rows = [(1, english, "en"), (2, german, "de"), (3, "the children play and the weather is nice", None)]
+    rows += [(4, "die Kinder spielen und das Wetter ist schön", None)]
+    docs = docs.unionByName(spark.createDataFrame(rows, "doc_id long, text string, lang string"), allowMissingColumns=True)
+    packed = corpus_pipeline.pack_sequences(spark, corpus_pipeline.keep_known_languages(spark, docs, ""), "").collect()
+    sequences = {}
+    for row in packed:
+        sequences.setdefault(row.sequence_id, set()).add(row.doc_id)
+    assert sorted(map(sorted, sequences.values())) == [[1, 3], [2, 4]]
