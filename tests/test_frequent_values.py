@@ -21,6 +21,15 @@ def _plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
+def test_group_statistics_leave_rows_in_place(spark, no_guesses, capsys):
+    no_guesses("16k")
+    rows = spark.range(20_000).select((F.col("id") % 2).alias("kind"), F.col("id").alias("host_count"))
+    out = encoding.group_stat_features(rows, rows, "kind", "host_count")
+    assert "SortMergeJoin" not in _plan(out, capsys)
+    found = {tuple(r) for r in out.select("kind", "kind_host_count", "kind_host_mean").distinct().collect()}
+    assert found == {(0, 99_990_000, 9999.0), (1, 100_000_000, 10000.0)}
+
+
 def test_small_vocabularies_leave_rows_in_place(spark, no_guesses, capsys):
     no_guesses("-1")
     rows = spark.range(1000).select((F.col("id") % 3).alias("kind"), F.col("id").alias("host"))
