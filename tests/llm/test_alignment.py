@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -112,3 +113,10 @@ def test_pieces_hold_equal_work():
     a, b = np.arange(1, 1001) * 7, np.arange(1, 7001)
     i, j = crossings(a, b, np.arange(0, 8001, 500))
     assert (np.diff(i + j) == 500).all() and i[-1] == 1000 and j[-1] == 7000
+
+
+def test_linked_pairs_are_read_in_small_parts(monkeypatch):
+    monkeypatch.setattr(alignment, "PART_BYTES", 10)
+    batch = pa.RecordBatch.from_pydict({"pairs": pa.array([b"x" * n for n in (4, 6, 1, 20, 0, 9)], pa.binary())})
+    parts = [[len(p) for p in part.column("pairs").to_pylist()] for part in alignment._in_parts(batch, "pairs")]
+    assert parts == [[4, 6], [1], [20], [0, 9]]
