@@ -1,10 +1,12 @@
 import hashlib
 import random
+import tracemalloc
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
-from tabsmith.llm.repeats import COVERS, kept_digest, remove_repeats
+from tabsmith.llm.repeats import COVERS, kept_digest, pieces, remove_repeats
 
 
 def brute_force(texts, length):
@@ -62,3 +64,14 @@ def test_other_columns_stay_and_own_names_are_replaced(spark):
     assert got.columns == ["doc_id", "text", "lang", "n_bytes", "n_removed", "n_spans", "kept"]
     assert sorted(r.n_removed for r in got.collect()) == [0, 50, 50]
     assert remove_repeats(docs.limit(0), 20).count() == 0
+
+
+def test_going_through_a_block_takes_less_room_than_its_texts():
+    texts = [chr(97 + i % 26) * 100_000 for i in range(320)]
+    docs = pa.table({"doc_id": range(320), "text": texts})
+    tracemalloc.start()
+    read = sum(len(piece.bytes) for piece in pieces(docs, "doc_id", "text"))
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert read == 32_000_000
+    assert most < read
