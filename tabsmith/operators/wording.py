@@ -30,12 +30,17 @@ PLACEHOLDER = r"\{[^}]*\}"
 def _grams(text: Column) -> Column:
     """The different grams of up to ``LONGEST`` characters of a column; none if it is NULL or empty."""
 
-    def of_size(n: int) -> Column:
+    none = F.array().cast("array<string>")
+
+    def of_size(text: Column, n: int) -> Column:
         starts = F.when(F.length(text) >= n, F.sequence(F.lit(1), F.length(text) - n + 1)).otherwise(F.array().cast("array<int>"))
         return F.transform(starts, lambda start: F.substring(text, start, F.lit(n)))
 
-    sized = [of_size(n) for n in range(1, LONGEST + 1)]
-    return F.coalesce(F.array_distinct(F.concat(*sized)), F.array().cast("array<string>"))
+    def of_all_sizes(text: Column) -> Column:
+        return F.array_distinct(F.concat(*[of_size(text, n) for n in range(1, LONGEST + 1)]))
+
+    # In an array of one, the text is made once and not again for every gram.
+    return F.coalesce(F.element_at(F.transform(F.array(text), of_all_sizes), 1), none)
 
 
 def text_grams(text: str) -> Column:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabsmith.operators import metrics
-from tabsmith.operators.wording import fit_wording, match_wording
+from tabsmith.operators.wording import fit_wording, match_wording, text_grams
 from tabsmith.plans.requests import text_matcher_training_job
 
 # Made-up commands: two actions and some devices; nobody has shut the roof yet.
@@ -53,3 +53,11 @@ def test_held_out_texts_are_matched_right(spark, sf001):
     assert metrics.abstention_f1(valid, "predict_rule_id", "rule_id").first()["f1"] > 0.9
     assert result.where("set = 'score'").count() == spark.read.parquet(f"{sf001}/new_texts.parquet").count()
     assert result.where(F.col("predict_rule_id").isNotNull() & (F.col("similarity") < 0.8)).isEmpty()
+
+
+def test_a_text_is_cleaned_once_for_all_its_grams(spark, capsys):
+    texts = spark.range(2).select(F.when(F.col("id") > 0, F.concat(F.lit(" Ab"), F.col("id").cast("string"))).alias("text"))
+    grams = texts.select(text_grams("text").alias("grams"))
+    assert sorted(map(tuple, (r.grams for r in grams.collect()))) == [(), ("a", "b", "0", "ab", "b0", "ab0")]
+    grams.explain()
+    assert capsys.readouterr().out.count("lower(") == 1
